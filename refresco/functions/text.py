@@ -35,7 +35,7 @@ def parse_integer(col: Column, data_type: T.DataType) -> Column:
 def parse_date(col: Column, formats=DATE_FORMATS) -> Column:
     """The first layout that both matches and names a real calendar day."""
     attempts = [
-        F.when(col.rlike(shape), F.try_to_date(col, F.lit(pattern)))
+        F.when(col.rlike(shape), F.try_to_date(col, pattern))
         for pattern, shape in formats
     ]
     return F.coalesce(*attempts)

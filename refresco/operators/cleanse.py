@@ -191,3 +191,77 @@ def cleanse_loaded(ope: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFra
     )
     rejected = flagged.where(F.col("reject_reason").isNotNull())
     return clean, rejected
+
+
+# Reference SQL (DuckDB dialect) of the validated lines, used by the tests as
+# an independent check of the cleansing rules. ``v`` has one row per kept line.
+_WS = r"[\s\x0B\x{85}\p{Z}]+"
+
+
+def _norm_sql(name: str) -> str:
+    text = f"nullif(trim(regexp_replace({name}, '{_WS}', ' ', 'g')), '')"
+    return f"upper({text}) AS {name}" if name == "estado" else f"{text} AS {name}"
+
+
+def _int_sql(name: str, sql_type: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({name}, '[+-]?[0-9]+') "
+        f"THEN try_cast({name} AS {sql_type}) END AS v_{name}"
+    )
+
+
+VALIDATED_LINES_SQL = (
+    "WITH n AS (SELECT archivo, num_linea, recibido_en, "
+    + ", ".join(_norm_sql(c) for c in schemas.SALE_FIELDS)
+    + " FROM ventas_crudas),\n"
+    + "k AS (SELECT *, row_number() OVER (PARTITION BY "
+    + ", ".join(schemas.SALE_FIELDS)
+    + " ORDER BY recibido_en, archivo, num_linea) AS copia FROM n),\n"
+    + "p AS (SELECT archivo, num_linea, recibido_en, "
+    + ", ".join(schemas.SALE_FIELDS)
+    + ", "
+    + ", ".join(
+        [
+            _int_sql("id_registro", "BIGINT"),
+            _int_sql("id_departamento", "INTEGER"),
+            _int_sql("id_municipio", "BIGINT"),
+            _int_sql("id_producto", "BIGINT"),
+            _int_sql("cantidad", "INTEGER"),
+        ]
+    )
+    + """,
+  CASE WHEN regexp_full_match(fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(fecha, '%Y-%m-%d') AS DATE)
+       WHEN regexp_full_match(fecha, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+         THEN CAST(try_strptime(fecha, '%d/%m/%Y') AS DATE) END AS v_fecha,
+  estado AS v_estado
+  FROM k WHERE copia = 1),
+v AS (SELECT p.*, CASE
+    WHEN v_id_registro IS NULL THEN 'bad_id'
+    WHEN v_fecha IS NULL THEN 'bad_date'
+    WHEN v_cantidad IS NULL THEN 'bad_quantity'
+    WHEN v_id_departamento IS NULL
+      OR v_id_departamento NOT IN (SELECT id_departamento FROM departamentos
+                                   WHERE id_departamento IS NOT NULL)
+      THEN 'unknown_department'
+    WHEN v_id_municipio IS NULL
+      OR v_id_municipio NOT IN (SELECT id_municipio FROM municipios WHERE id_municipio IS NOT NULL)
+      THEN 'unknown_municipality'
+    WHEN v_id_producto IS NULL
+      OR v_id_producto NOT IN (SELECT id_producto FROM productos WHERE id_producto IS NOT NULL)
+      THEN 'unknown_product'
+  END AS reject_reason FROM p)
+"""
+)
+
+CLEANSE_OPERATIONS_SQL = VALIDATED_LINES_SQL + (
+    "SELECT "
+    + ", ".join(f"v_{c} AS {c}" for c in schemas.SALE_FIELDS)
+    + " FROM v WHERE reject_reason IS NULL"
+)
+
+QUARANTINE_REJECTS_SQL = VALIDATED_LINES_SQL + (
+    "SELECT archivo, num_linea, recibido_en, "
+    + ", ".join(schemas.SALE_FIELDS)
+    + ", reject_reason FROM v WHERE reject_reason IS NOT NULL"
+)
