@@ -265,3 +265,14 @@ QUARANTINE_REJECTS_SQL = VALIDATED_LINES_SQL + (
     + ", ".join(schemas.SALE_FIELDS)
     + ", reject_reason FROM v WHERE reject_reason IS NOT NULL"
 )
+
+CLEANSE_LOADED_OPERATIONS_SQL = """
+SELECT id_registro, id_departamento, id_municipio, id_producto, fecha, cantidad,
+       upper(regexp_replace(estado, '^[\\s\\x0B\\x{85}\\p{Z}]+|[\\s\\x0B\\x{85}\\p{Z}]+$', '', 'g'))
+         AS estado
+FROM (SELECT DISTINCT * FROM operaciones) o
+WHERE fecha IS NOT NULL AND cantidad IS NOT NULL
+  AND id_departamento IN (SELECT id_departamento FROM departamentos)
+  AND id_municipio IN (SELECT id_municipio FROM municipios)
+  AND id_producto IN (SELECT id_producto FROM productos)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refresco import schemas
-from refresco.operators.cleanse import Cleansed
+from refresco.operators.cleanse import VALIDATED_LINES_SQL, Cleansed
 
 CHANGE_COLUMNS = ["id_departamento", "id_municipio", "id_producto", "fecha", "cantidad", "estado"]
 
@@ -123,3 +123,121 @@ def merge_versions(loaded: DataFrame, versions: DataFrame) -> DataFrame:
         versions.select("id_registro"), "id_registro", "left_anti"
     )
     return keep.unionByName(versions.select(*schemas.SALES_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect), built on the validated lines ``v`` of
+# cleansing, used by the tests as an independent check.
+def _over_validated(select_sql: str) -> str:
+    return VALIDATED_LINES_SQL + select_sql
+
+
+_CLEAN_WITH_ORIGIN = (
+    ", c AS (SELECT archivo, num_linea, recibido_en, "
+    + ", ".join(f"v_{c} AS {c}" for c in schemas.SALE_FIELDS)
+    + " FROM v WHERE reject_reason IS NULL)\n"
+)
+
+LATE_ARRIVALS_SQL = _over_validated(
+    _CLEAN_WITH_ORIGIN
+    + """SELECT archivo, num_linea, id_registro, fecha, recibido_en,
+       CAST(date_diff('day', fecha, CAST(recibido_en AS DATE)) AS INTEGER) AS dias_retraso
+FROM c WHERE date_diff('day', fecha, CAST(recibido_en AS DATE)) > 2"""
+)
+
+CORRECTIONS_HISTORY_SQL = _over_validated(
+    _CLEAN_WITH_ORIGIN
+    + """SELECT id_registro, count(*) AS n_versiones, min(recibido_en) AS primera_recepcion,
+       max(recibido_en) AS ultima_recepcion,
+       arg_max(estado, (recibido_en, archivo, num_linea)) AS estado_final,
+       arg_max(cantidad, (recibido_en, archivo, num_linea)) AS cantidad_final
+FROM c GROUP BY id_registro HAVING count(*) >= 2"""
+)
+
+ETL_RECONCILIATION_SQL = _over_validated(
+    """, k AS (SELECT archivo, count(*) FILTER (WHERE reject_reason IS NULL) AS limpias,
+                  count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rechazadas
+           FROM v GROUP BY archivo),
+l AS (SELECT archivo, count(*) AS lineas FROM ventas_crudas GROUP BY archivo)
+SELECT l.archivo, l.lineas,
+       l.lineas - coalesce(k.limpias, 0) - coalesce(k.rechazadas, 0) AS duplicadas,
+       coalesce(k.limpias, 0) AS limpias, coalesce(k.rechazadas, 0) AS rechazadas
+FROM l LEFT JOIN k USING (archivo)"""
+)
+
+REJECT_REASON_SUMMARY_SQL = _over_validated(
+    """SELECT reject_reason, count(*) AS lineas, count(DISTINCT archivo) AS archivos
+FROM v WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""
+)
+
+_LATEST = (
+    _CLEAN_WITH_ORIGIN
+    + """, nv AS (SELECT * FROM (SELECT c.*, row_number() OVER (PARTITION BY id_registro
+                 ORDER BY recibido_en DESC, archivo DESC, num_linea DESC) AS r FROM c) WHERE r = 1)
+"""
+)
+
+FEED_VS_LOADED_DIFF_SQL = _over_validated(
+    _LATEST
+    + """SELECT o.id_registro, count(*) AS filas_cargadas,
+       count(*) FILTER (WHERE o.id_departamento IS DISTINCT FROM nv.id_departamento
+                           OR o.id_municipio IS DISTINCT FROM nv.id_municipio
+                           OR o.id_producto IS DISTINCT FROM nv.id_producto
+                           OR o.fecha IS DISTINCT FROM nv.fecha
+                           OR o.cantidad IS DISTINCT FROM nv.cantidad
+                           OR o.estado IS DISTINCT FROM nv.estado) AS filas_distintas,
+       min(nv.estado) AS estado_nuevo, min(nv.cantidad) AS cantidad_nueva
+FROM operaciones o JOIN nv USING (id_registro)
+GROUP BY o.id_registro
+HAVING count(*) FILTER (WHERE o.id_departamento IS DISTINCT FROM nv.id_departamento
+                           OR o.id_municipio IS DISTINCT FROM nv.id_municipio
+                           OR o.id_producto IS DISTINCT FROM nv.id_producto
+                           OR o.fecha IS DISTINCT FROM nv.fecha
+                           OR o.cantidad IS DISTINCT FROM nv.cantidad
+                           OR o.estado IS DISTINCT FROM nv.estado) > 0"""
+)
+
+UPSERT_OPERATIONS_SQL = _over_validated(
+    _LATEST
+    + """SELECT o.* FROM operaciones o WHERE o.id_registro NOT IN (SELECT id_registro FROM nv)
+UNION ALL
+SELECT id_registro, id_departamento, id_municipio, id_producto, fecha, cantidad, estado FROM nv"""
+)
+
+ETL_WITH_REGION_SQL = _over_validated(
+    """SELECT v_id_registro AS id_registro, v_id_departamento AS id_departamento,
+       v_id_municipio AS id_municipio, v_id_producto AS id_producto, v_fecha AS fecha,
+       v_cantidad AS cantidad, v_estado AS estado, d.id_region
+FROM v LEFT JOIN (SELECT id_departamento, min(id_region) AS id_region
+                  FROM departamentos GROUP BY id_departamento) d
+  ON d.id_departamento = v.v_id_departamento
+WHERE reject_reason IS NULL"""
+)
+
+SALES_OF_REGION_SQL = "SELECT * FROM (" + ETL_WITH_REGION_SQL + ") WHERE id_region = 1"
+
+STREAM_DAILY_SALES_SQL = _over_validated(
+    """SELECT v_fecha AS fecha, v_id_departamento AS id_departamento, count(*) AS lineas,
+       CAST(sum(v_cantidad) AS BIGINT) AS unidades
+FROM v WHERE reject_reason IS NULL GROUP BY 1, 2"""
+)
+
+STREAM_REJECTS_BY_HOUR_SQL = _over_validated(
+    """SELECT date_trunc('hour', recibido_en) AS hora, reject_reason, count(*) AS lineas
+FROM v WHERE reject_reason IS NOT NULL GROUP BY 1, 2"""
+)
+
+INGEST_RAW_FEED_SQL = "SELECT DISTINCT * FROM ventas_crudas"
+
+SALES_VIEW_AFTER_ETL_SQL = (
+    "WITH operaciones_limpias AS ("
+    + ETL_WITH_REGION_SQL
+    + """)
+SELECT ope.id_registro, dep.nombre AS departamento, ope.id_departamento,
+       mun.nombre AS municipio, ope.id_municipio, pro.nombre AS producto, ope.id_producto,
+       ope.fecha, ope.cantidad, pro.precio,
+       CAST(ope.cantidad * pro.precio AS DECIMAL(23,2)) AS venta, ope.estado
+FROM operaciones_limpias ope
+JOIN departamentos dep ON dep.id_departamento = ope.id_departamento
+JOIN municipios mun ON mun.id_municipio = ope.id_municipio
+JOIN productos pro ON pro.id_producto = ope.id_producto"""
+)

@@ -239,3 +239,22 @@ SELECT ope.id_registro, ope.id_producto, ope.cantidad, pro.precio,
 FROM operaciones ope JOIN productos pro ON pro.id_producto = ope.id_producto
 """
 
+
+_FULL_ORDER_SQL = (
+    "departamento NULLS LAST, municipio NULLS LAST, producto NULLS LAST, "
+    + ", ".join(f"{c} NULLS LAST" for c in TIE_BREAK_KEYS)
+)
+
+SORT_SALES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY "
+    + _FULL_ORDER_SQL
+    + ") AS BIGINT) AS posicion, * FROM ("
+    + SALES_ROWS_SQL
+    + ") vista"
+)
+
+FIRST_SORTED_SALES_SQL = "SELECT * FROM (" + SORT_SALES_SQL + ") WHERE posicion <= 1000"
+
+SALES_OF_PRODUCT_SQL = (
+    "SELECT * FROM (" + SALES_ROWS_SQL + ") vista WHERE producto = 'Burbuja Cola 600 ml'"
+)
