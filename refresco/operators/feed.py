@@ -148,20 +148,20 @@ CORRECTIONS_HISTORY_SQL = _over_validated(
     _CLEAN_WITH_ORIGIN
     + """SELECT id_registro, count(*) AS n_versiones, min(recibido_en) AS primera_recepcion,
        max(recibido_en) AS ultima_recepcion,
-       arg_max(estado, (recibido_en, archivo, num_linea)) AS estado_final,
-       arg_max(cantidad, (recibido_en, archivo, num_linea)) AS cantidad_final
+       arg_max_null(estado, (recibido_en, archivo, num_linea)) AS estado_final,
+       arg_max_null(cantidad, (recibido_en, archivo, num_linea)) AS cantidad_final
 FROM c GROUP BY id_registro HAVING count(*) >= 2"""
 )
 
 ETL_RECONCILIATION_SQL = _over_validated(
-    """, k AS (SELECT archivo, count(*) FILTER (WHERE reject_reason IS NULL) AS limpias,
+    """, kf AS (SELECT archivo, count(*) FILTER (WHERE reject_reason IS NULL) AS limpias,
                   count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rechazadas
            FROM v GROUP BY archivo),
 l AS (SELECT archivo, count(*) AS lineas FROM ventas_crudas GROUP BY archivo)
 SELECT l.archivo, l.lineas,
        l.lineas - coalesce(k.limpias, 0) - coalesce(k.rechazadas, 0) AS duplicadas,
        coalesce(k.limpias, 0) AS limpias, coalesce(k.rechazadas, 0) AS rechazadas
-FROM l LEFT JOIN k USING (archivo)"""
+FROM l LEFT JOIN kf k USING (archivo)"""
 )
 
 REJECT_REASON_SUMMARY_SQL = _over_validated(
