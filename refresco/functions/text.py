@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Any run of Unicode white space: blanks, tabs, CR, LF, no-break spaces.
-WHITE_SPACE_RUN = r"(?U)\s+"
 # A base-10 integer with an optional sign; leading zeros are allowed.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -16,10 +14,28 @@ DMY_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DATE_FORMATS = (("yyyy-MM-dd", ISO_DATE_TEXT), ("dd/MM/yyyy", DMY_DATE_TEXT))
 
 
+# The Unicode White_Space characters: tab, LF, VT, FF, CR, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE_CHARS = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def normalize_text(col: Column) -> Column:
-    """Collapse white space to one blank, trim, and turn empty text into NULL."""
-    collapsed = F.trim(F.regexp_replace(col.cast("string"), WHITE_SPACE_RUN, " "))
-    return F.nullif(collapsed, F.lit(""))
+    """Collapse white space to one blank, trim, and turn empty text into NULL.
+
+    Every white-space character is first mapped to a blank with a character
+    translation (no regular expression); only text that then holds two blanks
+    in a row goes through the regular expression that merges them.
+    """
+    blanks = F.translate(col.cast("string"), WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
+    collapsed = F.when(F.instr(blanks, "  ") > 0, F.regexp_replace(blanks, " {2,}", " ")).otherwise(
+        blanks
+    )
+    return F.nullif(F.trim(collapsed), F.lit(""))
 
 
 def trim_white_space(col: Column) -> Column:
