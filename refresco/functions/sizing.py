@@ -19,3 +19,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` round-robin when its scan has fewer partitions than cores.
+
+    A small input stored as a single Parquet row group is read by one task, so
+    the CPU-heavy text work that follows would run on one core. Large inputs
+    (many files or row groups) already have at least as many partitions as
+    the cluster has cores and are returned unchanged, without a shuffle.
+    Round-robin placement keeps a hot key or a large group of copies from
+    landing in one task. ``df`` should be a plain scan: counting its
+    partitions plans it but runs nothing.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refresco import schemas
+from refresco.functions.sizing import spread_thin_input
 from refresco.operators import feed, view
 from refresco.operators.cleanse import Cleansed, cleanse_lines
 from refresco.plans import etl
@@ -22,7 +23,7 @@ DEFAULT_REGION = 1
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ventas_crudas")
+    return spread_thin_input(read_table(spark, folder, "ventas_crudas"))
 
 
 def cleansed_feed(spark: SparkSession, folder: str) -> Cleansed:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refresco.functions.sizing import spread_thin_input
 from refresco.operators import approx, forecast, quality, region, reports, view
 from refresco.operators.positions import with_positions
 from refresco.sources.tables import read_dimensions, read_table
@@ -27,13 +28,21 @@ def _rows(spark: SparkSession, folder: str, *product_extra: str) -> DataFrame:
     return view.sales_rows(_sales(spark, folder), read_dimensions(spark, folder), *product_extra)
 
 
+def _rows_to_sort(spark: SparkSession, folder: str) -> DataFrame:
+    # A global sort samples its input and then shuffles it by range; both
+    # passes run on every core only if the scan has a partition per core.
+    sales = spread_thin_input(_sales(spark, folder))
+    return view.sales_rows(sales, read_dimensions(spark, folder))
+
+
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     return _sales(spark, folder)
 
 
 def sales_view(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted sales view, also registered as ``vista_operaciones``."""
-    return view.sales_view(_sales(spark, folder), read_dimensions(spark, folder))
+    sales = spread_thin_input(_sales(spark, folder))
+    return view.sales_view(sales, read_dimensions(spark, folder))
 
 
 def join_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,12 +67,12 @@ def project_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_sales(spark: SparkSession, folder: str) -> DataFrame:
     """View rows in binary name order with their 1-based position."""
-    return with_positions(view.sort_sales(_rows(spark, folder)))
+    return with_positions(view.sort_sales(_rows_to_sort(spark, folder)))
 
 
 def sort_sales_spanish(spark: SparkSession, folder: str) -> DataFrame:
     """View rows in Spanish collation order of the names, with positions."""
-    return with_positions(view.sort_sales(_rows(spark, folder), collation="es"))
+    return with_positions(view.sort_sales(_rows_to_sort(spark, folder), collation="es"))
 
 
 def first_sorted_sales(spark: SparkSession, folder: str, rows: int = FIRST_ROWS) -> DataFrame:
