@@ -7,8 +7,15 @@ squares line over the week index is fitted with Spark's ``regr_slope`` and
 weeks extends the line, floored at zero units. Cancelled lines (``ANULADO``)
 are not demand and are left out.
 
+The last week used is the last complete one: a week that the data ends in
+the middle of would look like a drop in demand. ``forecast_backtest`` holds
+out the last weeks, forecasts them from the weeks before and reports the
+error per series.
+
 Everything is a grouped aggregate or a per-series ``explode``; no series is
-collected into one task and no two series are paired.
+collected into one task and no two series are paired. The weekly table is
+bounded by series times weeks, not by the number of sales, and is
+checkpointed so the sales are scanned once.
 """
 
 from __future__ import annotations
@@ -18,6 +25,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refresco.session import reliable_checkpoint
+
 SERIES_KEYS = ["id_departamento", "id_producto"]
 
 
@@ -29,12 +38,18 @@ def weekly_units(rows: DataFrame) -> DataFrame:
         & ~F.coalesce(F.col("estado") == "ANULADO", F.lit(False))
     )
     return demand.groupBy(*SERIES_KEYS, F.date_trunc("week", "fecha").cast("date").alias("semana")).agg(
-        F.sum("cantidad").cast("double").alias("unidades")
+        F.sum("cantidad").cast("double").alias("unidades"),
+        F.max("fecha").alias("ultimo_dia"),
     )
 
 
-def _last_week(weekly: DataFrame) -> dt.date | None:
-    return weekly.agg(F.max("semana").alias("w")).first()["w"]
+def last_complete_week(weekly: DataFrame) -> dt.date | None:
+    """Monday of the last week that ends on or before the last day with demand."""
+    last_day = weekly.agg(F.max("ultimo_dia").alias("d")).first()["d"]
+    if last_day is None:
+        return None
+    next_day = last_day + dt.timedelta(days=1)
+    return next_day - dt.timedelta(days=next_day.weekday(), weeks=1)
 
 
 def forecast_units(
@@ -45,7 +60,7 @@ def forecast_units(
 ) -> DataFrame:
     """Forecast rows for the ``horizon_weeks`` weeks after ``last_week``."""
     first_week = last_week - dt.timedelta(weeks=history_weeks - 1)
-    recent = weekly.where(F.col("semana") >= F.lit(first_week))
+    recent = weekly.where(F.col("semana").between(F.lit(first_week), F.lit(last_week)))
     series = recent.select(*SERIES_KEYS).distinct()
     grid = series.select(
         *SERIES_KEYS,
@@ -82,9 +97,59 @@ def forecast_units(
     )
 
 
+def _empty_forecast(weekly: DataFrame, history_weeks: int, horizon_weeks: int) -> DataFrame:
+    return forecast_units(weekly, dt.date(1970, 1, 5), history_weeks, horizon_weeks).where(F.lit(False))
+
+
 def demand_forecast(rows: DataFrame, history_weeks: int = 26, horizon_weeks: int = 4) -> DataFrame:
-    weekly = weekly_units(rows)
-    last_week = _last_week(weekly)
+    weekly = reliable_checkpoint(weekly_units(rows))
+    last_week = last_complete_week(weekly)
     if last_week is None:
-        return forecast_units(weekly, dt.date(1970, 1, 5), history_weeks, horizon_weeks).where(F.lit(False))
+        return _empty_forecast(weekly, history_weeks, horizon_weeks)
     return forecast_units(weekly, last_week, history_weeks, horizon_weeks)
+
+
+def forecast_backtest(rows: DataFrame, holdout_weeks: int = 4, history_weeks: int = 26) -> DataFrame:
+    """Error of the forecast on the last ``holdout_weeks`` complete weeks.
+
+    The forecast is fitted on the ``history_weeks`` weeks before the held-out
+    ones and compared with what was sold, week by week; a series with no
+    history is forecast as zero, and a week without sales counts as zero sold.
+    Per series: units sold and forecast over the held-out weeks, the mean
+    absolute error per week, the bias (mean forecast minus sold per week) and
+    the weighted absolute percentage error (NULL when nothing was sold).
+    """
+    weekly = reliable_checkpoint(weekly_units(rows))
+    last_week = last_complete_week(weekly)
+    if last_week is None:
+        predicted = _empty_forecast(weekly, history_weeks, holdout_weeks)
+        last_week = dt.date(1970, 1, 5)
+    else:
+        cutoff = last_week - dt.timedelta(weeks=holdout_weeks)
+        predicted = forecast_units(weekly, cutoff, history_weeks, holdout_weeks)
+    first_held = last_week - dt.timedelta(weeks=holdout_weeks - 1)
+    sold = weekly.where(F.col("semana").between(F.lit(first_held), F.lit(last_week)))
+    pairs = predicted.select(*SERIES_KEYS, "semana", "unidades_previstas").join(
+        sold.select(*SERIES_KEYS, "semana", "unidades"), SERIES_KEYS + ["semana"], "full"
+    )
+    pairs = pairs.select(
+        *SERIES_KEYS,
+        F.coalesce("unidades", F.lit(0.0)).alias("real"),
+        F.coalesce("unidades_previstas", F.lit(0.0)).alias("prevista"),
+    )
+    per_series = pairs.groupBy(*SERIES_KEYS).agg(
+        F.sum("real").alias("unidades_reales"),
+        F.sum("prevista").alias("unidades_previstas"),
+        F.sum(F.abs(F.col("prevista") - F.col("real"))).alias("_abs"),
+    )
+    return per_series.select(
+        *SERIES_KEYS,
+        F.lit(holdout_weeks).alias("semanas"),
+        "unidades_reales",
+        "unidades_previstas",
+        (F.col("_abs") / holdout_weeks).alias("error_absoluto_medio"),
+        ((F.col("unidades_previstas") - F.col("unidades_reales")) / holdout_weeks).alias("sesgo"),
+        F.when(F.col("unidades_reales") != 0, F.col("_abs") / F.abs(F.col("unidades_reales"))).alias(
+            "error_porcentual"
+        ),
+    )

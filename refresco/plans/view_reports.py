@@ -207,3 +207,8 @@ def audit_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(_rows(spark, folder))
+
+
+def demand_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast error per department and product on the last four complete weeks."""
+    return forecast.forecast_backtest(_rows(spark, folder))

@@ -60,3 +60,77 @@ def test_forecast_recovers_a_line(spark):
         expected = intercept + slope * (25 + r.horizonte)
         assert abs(r.unidades_previstas - expected) < 1e-6
         assert r.semana == weeks[-1] + dt.timedelta(weeks=r.horizonte)
+
+
+def _brute_backtest(rows, holdout, history):
+    """Weekly sums, complete weeks, per-series least squares, by plain Python."""
+    weekly, last_day = {}, None
+    for dep, prod, day, qty, status in rows:
+        if day is None or qty is None or status == "ANULADO":
+            continue
+        week = day - dt.timedelta(days=day.weekday())
+        weekly[(dep, prod, week)] = weekly.get((dep, prod, week), 0.0) + qty
+        last_day = day if last_day is None else max(last_day, day)
+    nxt = last_day + dt.timedelta(days=1)
+    last_week = nxt - dt.timedelta(days=nxt.weekday(), weeks=1)
+    cutoff = last_week - dt.timedelta(weeks=holdout)
+    first = cutoff - dt.timedelta(weeks=history - 1)
+    held = [cutoff + dt.timedelta(weeks=h) for h in range(1, holdout + 1)]
+    hist_weeks = [first + dt.timedelta(weeks=i) for i in range(history)]
+    series = {(d, p) for d, p, _ in weekly}
+    out = {}
+    for d, p in series:
+        ys = np.array([weekly.get((d, p, w), 0.0) for w in hist_weeks])
+        has_history = any((d, p, w) in weekly for w in hist_weeks)
+        sold = [weekly.get((d, p, w), 0.0) for w in held]
+        if not has_history and not any((d, p, w) in weekly for w in held):
+            continue
+        if has_history:
+            slope, intercept = np.polyfit(np.arange(history, dtype=float), ys, 1)
+            pred = [max(0.0, intercept + slope * (history - 1 + h)) for h in range(1, holdout + 1)]
+        else:
+            pred = [0.0] * holdout
+        err = sum(abs(a - b) for a, b in zip(pred, sold))
+        out[(d, p)] = (sum(sold), sum(pred), err / holdout, (sum(pred) - sum(sold)) / holdout,
+                       err / abs(sum(sold)) if sum(sold) != 0 else None)
+    return out
+
+
+def test_forecast_backtest_matches_brute_force(spark):
+    start = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(40 * 7):
+        day = start + dt.timedelta(days=i)
+        rows.append((5, 1001, day, 3 + i // 7, "ENTREGADO"))
+        if i % 3 == 0:
+            rows.append((8, 1002, day, 20 - (i % 5), "PENDIENTE"))
+        if i >= 37 * 7:
+            rows.append((11, 1003, day, 4, "ENTREGADO"))  # new in the held-out weeks
+        if i < 30 * 7 and i % 7 == 0:
+            rows.append((13, 1004, day, 6, "ENTREGADO"))  # sold only before
+    # Odd rows: cancelled, missing date or quantity, a partial week at the end.
+    rows += [
+        (5, 1001, start + dt.timedelta(days=100), 500, "ANULADO"),
+        (5, 1001, None, 9, "ENTREGADO"),
+        (5, 1001, start + dt.timedelta(days=101), None, "ENTREGADO"),
+        (5, 1001, start + dt.timedelta(days=40 * 7 + 1), 1000, "ENTREGADO"),
+        (8, 1002, start + dt.timedelta(days=150), -7, None),
+    ]
+    df = spark.createDataFrame(
+        rows, "id_departamento int, id_producto long, fecha date, cantidad int, estado string"
+    )
+    got = {(r.id_departamento, r.id_producto): r for r in forecast.forecast_backtest(df, 4, 26).collect()}
+    expected = _brute_backtest(rows, 4, 26)
+    assert set(got) == set(expected)
+    for key, (real, pred, mae, bias, wape) in expected.items():
+        r = got[key]
+        assert r.semanas == 4
+        assert r.unidades_reales == real
+        assert abs(r.unidades_previstas - pred) < 1e-6
+        assert abs(r.error_absoluto_medio - mae) < 1e-6
+        assert abs(r.sesgo - bias) < 1e-6
+        assert (r.error_porcentual is None) == (wape is None)
+        if wape is not None:
+            assert abs(r.error_porcentual - wape) < 1e-9
+    assert expected[(11, 1003)][1] == 0.0
+    assert expected[(13, 1004)][4] is None
