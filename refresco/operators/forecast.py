@@ -153,3 +153,67 @@ def forecast_backtest(rows: DataFrame, holdout_weeks: int = 4, history_weeks: in
             "error_porcentual"
         ),
     )
+
+
+# Reference SQL (DuckDB dialect) of the forecast and its backtest over the view
+# rows ``vista`` (26 weeks of history, 4 weeks ahead or held out), used by the
+# tests as an independent check. ``w`` is the weekly demand, ``lw`` the last
+# complete week.
+_WEEKLY_DEMAND_SQL = """
+, d AS (SELECT id_departamento, id_producto, fecha, cantidad FROM vista
+        WHERE fecha IS NOT NULL AND cantidad IS NOT NULL
+          AND NOT coalesce(estado = 'ANULADO', false))
+, w AS (SELECT id_departamento, id_producto, CAST(date_trunc('week', fecha) AS DATE) AS semana,
+               CAST(sum(cantidad) AS DOUBLE) AS unidades
+        FROM d GROUP BY 1, 2, 3)
+, lw AS (SELECT CAST(date_trunc('week', max(fecha) + INTERVAL 1 DAY) - INTERVAL 7 DAY AS DATE) AS ultima
+         FROM d)
+"""
+
+# Least-squares line per series over the 26 weeks ending at ``corte``.
+_FITTED_SQL = """
+, h AS (SELECT corte, CAST(corte - INTERVAL 175 DAY AS DATE) AS primera FROM c)
+, s AS (SELECT DISTINCT id_departamento, id_producto FROM w, h
+        WHERE semana BETWEEN h.primera AND h.corte)
+, g AS (SELECT s.id_departamento, s.id_producto, CAST(x.semana AS DATE) AS semana, h.primera
+        FROM s, h, unnest(generate_series(CAST(h.primera AS TIMESTAMP), CAST(h.corte AS TIMESTAMP),
+                                          INTERVAL 7 DAY)) AS x(semana))
+, f AS (SELECT g.id_departamento, g.id_producto,
+               CAST(date_diff('day', g.primera, g.semana) / 7 AS DOUBLE) AS t,
+               coalesce(w.unidades, 0.0) AS y
+        FROM g LEFT JOIN w USING (id_departamento, id_producto, semana))
+, fit AS (SELECT id_departamento, id_producto, regr_slope(y, t) AS pendiente,
+                 regr_intercept(y, t) AS intercepto, avg(y) AS media
+          FROM f GROUP BY 1, 2)
+, p AS (SELECT fit.id_departamento, fit.id_producto,
+               CAST(h.corte + INTERVAL (7 * k) DAY AS DATE) AS semana, CAST(k AS INTEGER) AS horizonte,
+               greatest(coalesce(intercepto + pendiente * (25.0 + k), media), 0.0) AS unidades_previstas
+        FROM fit, h, range(1, 5) AS r(k))
+"""
+
+DEMAND_FORECAST_SQL = (
+    _WEEKLY_DEMAND_SQL
+    + ", c AS (SELECT ultima AS corte FROM lw)\n"
+    + _FITTED_SQL
+    + "SELECT id_departamento, id_producto, semana, horizonte, unidades_previstas FROM p\n"
+)
+
+FORECAST_BACKTEST_SQL = (
+    _WEEKLY_DEMAND_SQL
+    + ", c AS (SELECT CAST(ultima - INTERVAL 28 DAY AS DATE) AS corte FROM lw)\n"
+    + _FITTED_SQL
+    + """
+, sold AS (SELECT w.* FROM w, lw
+           WHERE w.semana BETWEEN CAST(lw.ultima - INTERVAL 21 DAY AS DATE) AND lw.ultima)
+, pairs AS (SELECT coalesce(p.id_departamento, sold.id_departamento) AS id_departamento,
+                   coalesce(p.id_producto, sold.id_producto) AS id_producto,
+                   coalesce(sold.unidades, 0.0) AS real, coalesce(p.unidades_previstas, 0.0) AS prevista
+            FROM p FULL JOIN sold USING (id_departamento, id_producto, semana))
+SELECT id_departamento, id_producto, 4 AS semanas,
+       sum(real) AS unidades_reales, sum(prevista) AS unidades_previstas,
+       sum(abs(prevista - real)) / 4 AS error_absoluto_medio,
+       (sum(prevista) - sum(real)) / 4 AS sesgo,
+       CASE WHEN sum(real) <> 0 THEN sum(abs(prevista - real)) / abs(sum(real)) END AS error_porcentual
+FROM pairs GROUP BY 1, 2
+"""
+)
