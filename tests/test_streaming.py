@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -49,3 +50,27 @@ def test_ingest_drops_redelivered_copies(spark, data_dir, scratch_dir):
     got = feed.read_landing(spark, landing)
     assert got.count() == raw.select("archivo", "num_linea").distinct().count()
     assert got.exceptAll(raw.distinct()).count() == 0
+
+
+def test_bounded_ingest_drops_copies_and_expires_state(spark, scratch_dir):
+    # Made-up lines: three files a day apart; the third redelivers a line of the
+    # second and one of the first, each copy with its original's arrival time.
+    def line(archivo, n, day, hour):
+        return (archivo, n, dt.datetime(2024, 3, day, hour), str(n), "5", "5001", "1001",
+                "2024-03-01", "1", "ENTREGADO")
+
+    first = [line("a.csv", n, 1, 8) for n in range(2, 6)]
+    second = [line("b.csv", n, 2, 9) for n in range(2, 5)]
+    third = [line("c.csv", n, 5, 10) for n in range(2, 4)] + [second[0], first[0]]
+    source = os.path.join(scratch_dir, "fuente")
+    landing, cp = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "cp")
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, feed.schemas.VENTAS_CRUDAS).coalesce(1).write.mode(
+            "append"
+        ).parquet(source)
+        query = feed.ingest_raw_feed(spark, source, landing, cp, redelivery_within="1 day")
+    got = sorted((r.archivo, r.num_linea) for r in feed.read_landing(spark, landing).collect())
+    assert got == sorted({(r[0], r[1]) for r in first + second + third})
+    # The last batch's watermark (5 March 10:00 minus a day) has passed the
+    # first two files, so only the third file's lines are still held.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
