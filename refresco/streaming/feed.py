@@ -20,10 +20,10 @@ folder. Four jobs read it as a stream:
   attempt instead of adding to it.
 
 All progress lives in the checkpoint folder the caller names; stopping and
-restarting a job resumes from its last committed batch. For a large feed set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider and
-pick the shuffle partition count before the first run: both are fixed by the
-checkpoint.
+restarting a job resumes from its last committed batch. For a large feed call
+:func:`use_rocksdb_state` and pick the shuffle partition count before the
+first run: both are fixed by the checkpoint. RocksDB keeps the state on the
+executors' local disks and in the checkpoint, not on the JVM heap.
 """
 
 from __future__ import annotations
@@ -43,6 +43,22 @@ from refresco.sources.tables import Dimensions
 
 BATCH_COLUMN = "lote"
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB unless the session already names a provider.
+
+    Call it before a job first runs with a new checkpoint; a checkpoint keeps
+    the provider it was started with. Returns the provider in effect.
+    """
+    current = spark.conf.get(STATE_STORE_PROVIDER, None)
+    if not current:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+        current = ROCKSDB_PROVIDER
+    return current
+
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The raw lines of ``source`` as a stream, files taken in arrival order."""

@@ -74,3 +74,29 @@ def test_bounded_ingest_drops_copies_and_expires_state(spark, scratch_dir):
     # The last batch's watermark (5 March 10:00 minus a day) has passed the
     # first two files, so only the third file's lines are still held.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_stream_etl_on_rocksdb_state(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.001"
+    raw = read_table(spark, folder, "ventas_crudas")
+    dims = read_dimensions(spark, folder)
+    source = os.path.join(scratch_dir, "fuente")
+    targets = feed.StreamTargets(
+        checkpoint=os.path.join(scratch_dir, "cp"), rejects=os.path.join(scratch_dir, "rejects")
+    )
+    before = spark.conf.get(feed.STATE_STORE_PROVIDER, None)
+    try:
+        spark.conf.unset(feed.STATE_STORE_PROVIDER)
+        assert feed.use_rocksdb_state(spark) == feed.ROCKSDB_PROVIDER
+        raw.coalesce(1).write.parquet(source)
+        query = feed.run_cleansed_feed_stream(spark, source, dims, targets)
+        metrics = [op["customMetrics"] for p in query.recentProgress for op in p["stateOperators"]]
+        assert metrics and all("rocksdbGetCount" in m for m in metrics)
+    finally:
+        if before:
+            spark.conf.set(feed.STATE_STORE_PROVIDER, before)
+        else:
+            spark.conf.unset(feed.STATE_STORE_PROVIDER)
+    rejects = feed.read_stream_rejects(spark, targets.rejects)
+    expected = cleanse_lines(raw, dims).rejected
+    assert rejects.exceptAll(expected).count() == 0 and expected.exceptAll(rejects).count() == 0
