@@ -65,3 +65,20 @@ def test_load_append_overwrite_and_partitioned(spark, data_dir, scratch_dir):
     assert sorted(map(str, spark.table(table).select(*ope.columns).collect())) == sorted(
         map(str, ope.collect())
     )
+
+
+def test_etl_command_overwrites_on_rerun(spark, data_dir, scratch_dir, capsys):
+    from refresco.operators.cleanse import cleanse_lines
+    from refresco.plans import etl
+    from refresco.sources.tables import read_dimensions, read_table
+
+    folder = f"{data_dir}/sf0.001"
+    args = [
+        "--feed", f"{folder}/ventas_crudas.parquet", "--dimensions", folder,
+        "--target", os.path.join(scratch_dir, "limpias"), "--rejects", os.path.join(scratch_dir, "rechazadas"),
+    ]
+    cleansed = cleanse_lines(read_table(spark, folder, "ventas_crudas"), read_dimensions(spark, folder))
+    expected = f"loaded {cleansed.clean.count()} clean sales and {cleansed.rejected.count()} rejected lines"
+    for _ in range(2):
+        etl.main(args)
+        assert capsys.readouterr().out.strip() == expected
