@@ -79,9 +79,32 @@ def keep_first_copies(normalized: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
+def _distinct_keys(df: DataFrame, key: str, alias: str, cache: bool = False) -> DataFrame:
     keys = df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-    return bounded_broadcast(keys.withColumn(f"{alias}_ok", F.lit(True)))
+    keys = keys.withColumn(f"{alias}_ok", F.lit(True))
+    return bounded_broadcast(keys.cache() if cache else keys)
+
+
+@dataclass(frozen=True)
+class DimensionKeys:
+    """The known department, municipality and product keys, ready to join."""
+
+    departamentos: DataFrame
+    municipios: DataFrame
+    productos: DataFrame
+
+
+def dimension_keys(dims: Dimensions, cache: bool = False) -> DimensionKeys:
+    """Distinct non-NULL keys of the three dimensions, broadcast when small.
+
+    With ``cache`` the key sets are kept in memory, so a job that validates many
+    batches (a stream) reads and sizes the dimensions once, not per batch.
+    """
+    return DimensionKeys(
+        _distinct_keys(dims.departamentos, "id_departamento", "_dep", cache),
+        _distinct_keys(dims.municipios, "id_municipio", "_mun", cache),
+        _distinct_keys(dims.productos, "id_producto", "_pro", cache),
+    )
 
 
 def parsed_columns() -> dict[str, Column]:
@@ -92,18 +115,18 @@ def parsed_columns() -> dict[str, Column]:
     return parsed
 
 
-def validate(kept: DataFrame, dims: Dimensions) -> DataFrame:
+def validate(kept: DataFrame, dims: Dimensions, keys: DimensionKeys | None = None) -> DataFrame:
     """Kept lines with their typed values (``v_*``) and ``reject_reason``.
 
-    ``reject_reason`` is NULL for a clean line.
+    ``reject_reason`` is NULL for a clean line. ``keys`` are prepared
+    :func:`dimension_keys`; without them they are built from ``dims``.
     """
     parsed = parsed_columns()
     typed = kept.select(
         *kept.columns, *[parsed[name].alias(f"v_{name}") for name in schemas.SALE_FIELDS]
     )
-    dep = _distinct_keys(dims.departamentos, "id_departamento", "_dep")
-    mun = _distinct_keys(dims.municipios, "id_municipio", "_mun")
-    pro = _distinct_keys(dims.productos, "id_producto", "_pro")
+    keys = keys or dimension_keys(dims)
+    dep, mun, pro = keys.departamentos, keys.municipios, keys.productos
     checked = (
         typed.join(dep, F.col("v_id_departamento") == F.col("_dep"), "left")
         .join(mun, F.col("v_id_municipio") == F.col("_mun"), "left")

@@ -32,13 +32,25 @@ def region_lookup(dep: DataFrame) -> DataFrame:
     )
 
 
-def add_region_id(ope: DataFrame, dep: DataFrame) -> DataFrame:
+def prepared_region_lookup(dep: DataFrame, cache: bool = False) -> DataFrame:
+    """:func:`region_lookup` checked once and broadcast when small.
+
+    With ``cache`` the lookup is kept in memory for jobs that apply it to many
+    batches.
+    """
+    lookup = region_lookup(dep)
+    return bounded_broadcast(lookup.cache() if cache else lookup)
+
+
+def add_region_id(ope: DataFrame, dep: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """The seven sales columns plus ``id_region``; the row count never changes.
 
     An ``id_region`` already on the input is replaced, so the job applied to its
     own output gives the same rows. Unknown or NULL departments get NULL.
+    ``lookup`` is a :func:`prepared_region_lookup` of ``dep``, built when absent.
     """
-    lookup = bounded_broadcast(region_lookup(dep))
+    if lookup is None:
+        lookup = prepared_region_lookup(dep)
     base = ope.select(*schemas.SALES_COLUMNS)
     return base.join(lookup, "id_departamento", "left").select(
         *schemas.SALES_COLUMNS, "id_region"

@@ -37,8 +37,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from refresco import schemas
-from refresco.operators.cleanse import Cleansed, normalize_lines, validate
-from refresco.operators.region import add_region_id, region_lookup
+from refresco.operators.cleanse import Cleansed, dimension_keys, normalize_lines, validate
+from refresco.operators.region import add_region_id, prepared_region_lookup
 from refresco.sources.tables import Dimensions
 
 BATCH_COLUMN = "lote"
@@ -161,13 +161,22 @@ class StreamTargets:
     rejects_by_hour: str | None = None
 
 
-def _batch_writer(dims: Dimensions, targets: StreamTargets) -> Callable[[DataFrame, int], None]:
+def _batch_writer(
+    dims: Dimensions, targets: StreamTargets, prepared: list[DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    # The dimensions do not change while the stream runs: their key sets and
+    # the region lookup are checked, sized and cached once, not per batch.
+    keys = dimension_keys(dims, cache=True)
+    lookup = prepared_region_lookup(dims.departamentos, cache=True) if targets.clean else None
+    prepared += [keys.departamentos, keys.municipios, keys.productos]
+    prepared += [lookup] if lookup is not None else []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        validated = validate(_new_lines(batch), dims).persist()
+        validated = validate(_new_lines(batch), dims, keys).persist()
         try:
             cleansed = Cleansed(validated)
             if targets.clean:
-                clean = add_region_id(cleansed.clean, dims.departamentos)
+                clean = add_region_id(cleansed.clean, dims.departamentos, lookup)
                 _write_batch(clean, targets.clean, batch_id, "id_region")
             if targets.rejects:
                 _write_batch(cleansed.rejected, targets.rejects, batch_id)
@@ -198,17 +207,26 @@ def run_cleansed_feed_stream(
     available_now: bool = True,
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Cleanse the arriving feed once and feed the requested targets per batch."""
-    if targets.clean:
-        region_lookup(dims.departamentos)
+    """Cleanse the arriving feed once and feed the requested targets per batch.
+
+    Fails before starting if a department maps to two regions. A run that ends
+    on its own (``available_now``) releases the cached dimension lookups.
+    """
+    prepared: list[DataFrame] = []
+    write = _batch_writer(dims, targets, prepared)
     folded = first_copies_stream(read_feed_stream(spark, source, max_files_per_trigger))
     writer = (
         folded.writeStream.outputMode("update")
         .option("checkpointLocation", targets.checkpoint)
-        .foreachBatch(_batch_writer(dims, targets))
+        .foreachBatch(write)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), available_now)
+    try:
+        return _run(writer.start(), available_now)
+    finally:
+        if available_now:
+            for df in prepared:
+                df.unpersist()
 
 
 def stream_etl_with_region(
