@@ -42,6 +42,12 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the words' first ``size`` bytes (a shorter word: all of it)."""
+        ends = np.minimum(self.starts + size, self.ends)
+        return mix((self.sums[ends] - self.sums[self.starts]) * _powers(_room(len(self.data)))[1][self.starts])
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,10 +91,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Iterator[Words]:
+def _room(size: int) -> int:
+    return 1 << max(size, SLICE_BYTES).bit_length()
+
+
+def words(
+    column: pa.Array | pa.ChunkedArray, fold_case: bool = False, gaps: np.ndarray = _WHITE
+) -> Iterator[Words]:
     """The words of ``column``'s texts, slice by slice; a null text has none.
 
-    ``fold_case`` lower-cases A to Z first. Equal words get equal hashes in every
+    ``fold_case`` lower-cases A to Z first. ``gaps`` marks the byte values between
+    words where other characters than white space separate them. Equal words get equal hashes in every
     process; two different words share one with a chance of about 2**-64.
     """
     data, offsets = utf8(column)
@@ -98,18 +111,18 @@ def words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Iterat
         if fold_case:
             body = _FOLD[body]
         n = len(body)
-        solid = ~_WHITE[body]
+        solid = ~gaps[body]
         cut = np.zeros(n + 1, bool)
         cut[edges] = True
         before = np.concatenate([[False], solid[:-1]]) & ~cut[:-1] if n else solid
         after = np.concatenate([solid[1:], [False]]) & ~cut[1:] if n else solid
         starts = np.flatnonzero(solid & ~before)
         ends = np.flatnonzero(solid & ~after) + 1
-        up, down = _powers(1 << max(n, SLICE_BYTES).bit_length())
+        up, down = _powers(_room(n))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((body.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
-        yield Words(at, body, edges, starts, ends, hashes, np.searchsorted(starts, edges))
+        yield Words(at, body, edges, starts, ends, hashes, np.searchsorted(starts, edges), sums)
 
 
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
