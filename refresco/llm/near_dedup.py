@@ -35,14 +35,15 @@ PERCENT = 80
 # Shingles are kept as 40-bit hashes in comparisons: two sets of 1,000 shingles
 # have a chance of one in a million to seem to share one more than they do.
 HASH_BYTES = 5
-# A shingle counts as frequent from this many documents on. The table of frequent
-# shingles is broadcast; it holds the most frequent ones up to a fixed number. It
-# decides which lists are set aside, and so the cost but never the result.
-FREQUENT = 16
+# The table of repeated shingles is broadcast; it holds the most frequent ones up to a
+# fixed number. It decides which lists are set aside, and so the cost but never the
+# result.
 FREQUENT_TABLE = 1_000_000
 CHUNK_SHINGLES = 4_000_000
-# Lists of up to this many members are compared in one pass.
-SHORT_LIST = 24
+# Shingles in at least this many documents are known to have a list of several.
+HOT = 1_000
+# After the first pass, this many groups of each list's components are compared at once.
+BUCKETS = 8
 NODE_BROADCAST_ROWS = 1_000_000
 
 
@@ -105,10 +106,10 @@ def _frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     table = (
         sets.where("node IS NOT NULL").select("node", "shingles")
         .mapInArrow(_repeated_batches, "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
-        .orderBy(F.desc("n"), "shingle").limit(FREQUENT_TABLE).toPandas().sort_values("shingle")
+        .groupBy("shingle").agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "shingle").limit(FREQUENT_TABLE).toArrow().sort_by("shingle")
     )
-    return table["shingle"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
+    return table["shingle"].to_numpy(), table["n"].to_numpy()
 
 
 def _short_lists(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -130,8 +131,8 @@ def _short_lists(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             at = np.concatenate(picked) if picked else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(values[at]), pa.array(np.repeat(batch["node"].to_numpy(), keep)),
-                pa.array(np.repeat(size, keep).astype(np.int32)), pa.array(weight[at] > 0),
-            ], names=["shingle", "node", "size", "frequent"])
+                pa.array(np.repeat(size, keep).astype(np.int32)), pa.array(weight[at] >= HOT),
+            ], names=["shingle", "node", "size", "hot"])
     return rows
 
 
@@ -150,14 +151,20 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are similar enough. Only the sets of nodes in pairs are moved."""
+    nodes = stage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
+    sets = (
+        sets.select("node", "shingles").join(broadcast_up_to(nodes, NODE_BROADCAST_ROWS), "node", "left_semi")
+        .groupBy("node").agg(F.first("shingles").alias("shingles"))
+    )
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_probe, "a long, b long")
 
 
-def _candidate_pairs(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidate_pairs(lists: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Some members of each list, joined with all members of other components; and the former."""
-    bucket = F.pmod(F.xxhash64("component"), F.when(F.col("members") <= SHORT_LIST, F.lit(SHORT_LIST)).otherwise(1))
+    bucket = F.pmod(F.xxhash64("component"), F.lit(buckets))
     member = F.struct("component", "node", "size")
     leaders = (
         lists.groupBy("shingle", bucket.alias("bucket")).agg(F.min(member).alias("low"), F.max(member).alias("high"))
@@ -177,12 +184,13 @@ def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
     while True:
         # Only lists with members in several components have anything left to compare.
         open_lists = lists.groupBy("shingle").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
-        ).where("low <> high").select("shingle", "members")
-        lists = stage(lists.drop("members").join(open_lists, "shingle"), "near-lists")
+            F.min("component").alias("low"), F.max("component").alias("high")
+        ).where("low <> high").select("shingle")
+        lists = stage(lists.join(open_lists, "shingle"), "near-lists")
         if lists.isEmpty():
             return owners
-        found, leaders = _candidate_pairs(lists)
+        # At first, two members stand for each list: most lists are one group of copies.
+        found, leaders = _candidate_pairs(lists, 1 if compared is None else BUCKETS)
         pairs = found.select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         if compared is not None:
@@ -221,23 +229,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     frequent = context.broadcast(_frequent_shingles(sets))
     rows = (
         sets.where("node IS NOT NULL").select("node", "shingles")
-        .mapInArrow(_short_lists(frequent), "shingle long, node long, size int, frequent boolean")
+        .mapInArrow(_short_lists(frequent), "shingle long, node long, size int, hot boolean")
     )
-    # Lists of frequent shingles are long by nature and need no counting; the others
-    # are short, so that no list can fill a partition.
-    rare = rows.where("NOT frequent").withColumns({
+    # Lists of hot shingles need no counting; the others are short, so that no list can
+    # fill a partition.
+    rare = rows.where("NOT hot").withColumns({
         "low": F.min("node").over(Window.partitionBy("shingle")),
         "high": F.max("node").over(Window.partitionBy("shingle")),
     }).where("low <> high")
     lists = stage(
-        rare.select("shingle", "node", "size").union(rows.where("frequent").select("shingle", "node", "size")).distinct(),
+        rare.select("shingle", "node", "size").union(rows.where("hot").select("shingle", "node", "size")).distinct(),
         "near-lists",
     )
-    nodes = stage(lists.select("node").distinct(), "near-nodes")
-    needed = stage(
-        sets.select("node", "shingles").join(broadcast_up_to(nodes, NODE_BROADCAST_ROWS), "node", "left_semi")
-        .groupBy("node").agg(F.first("shingles").alias("shingles")), "near-needed")
-    owners = _merge_lists(lists, needed)
+    owners = _merge_lists(lists, sets)
     first = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = first.join(owners, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
