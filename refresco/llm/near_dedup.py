@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from refresco.llm.components import connected_components
 from refresco.llm.tables import broadcast_up_to, read, stage
-from refresco.llm.wordhash import mix, shingle_sets, words
+from refresco.llm.wordhash import mix, shingle_sets, small_batches, words
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -39,7 +39,7 @@ HASH_BYTES = 5
 # fixed number. It decides which lists are set aside, and so the cost but never the
 # result.
 FREQUENT_TABLE = 1_000_000
-CHUNK_SHINGLES = 4_000_000
+CHUNK_SHINGLES = 3_000_000
 # Shingles in at least this many documents are known to have a list of several.
 HOT = 1_000
 # After the first pass, this many groups of each list's components are compared at once.
@@ -62,7 +62,7 @@ def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sizes, nodes, sets = [], [], []
         for w in words(batch["text"], fold_case=True):
             for s in shingle_sets(w, SHINGLE_WORDS):
@@ -84,7 +84,7 @@ def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             [pa.array(values[count > 1]), pa.array(count[count > 1])], names=["shingle", "n"])
 
     nodes, sets, held = [], [], 0
-    for batch in batches:
+    for batch in small_batches(batches):
         values, bounds = _unpack(batch["shingles"])
         nodes.append(batch["node"].to_numpy(zero_copy_only=False))
         sets += np.split(values, bounds[1:-1])
@@ -116,7 +116,7 @@ def _short_lists(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     """Rows of the inverted lists that are merged: each set's rarest n - T + 1 shingles."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, frequency = frequent.value
-        for batch in batches:
+        for batch in small_batches(batches):
             values, bounds = _unpack(batch["shingles"])
             weight = np.zeros(len(values), np.int64)
             if len(known):
@@ -138,7 +138,7 @@ def _short_lists(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose overlap, found by binary search, reaches the required similarity."""
-    for batch in batches:
+    for batch in small_batches(batches):
         (left, a), (right, b) = _unpack(batch["left"]), _unpack(batch["right"])
         linked = np.zeros(batch.num_rows, bool)
         for i in range(batch.num_rows):
