@@ -10,19 +10,25 @@ at least 0.8. The join is a T-occurrence search in the manner of DivideSkip:
 * Each candidate's sorted set is then probed for the long lists' shingles with a
   binary search.
 
-Equal sets are folded into one node first. A list isn't expanded into all pairs:
-some members are compared with the rest of the list, linked documents become one
-component, and only lists that still hold several components go on. Every pair of
-a list is compared or already connected in the end, so components are exact.
+Equal sets are folded into one node first. A list isn't expanded into all pairs: in
+the first passes two members of each list are compared with the rest, and linked
+documents become one component. Only lists that still hold several components go on
+to the last pass, which compares the members outside a list's largest component with
+all others. Every pair of a list is compared or connected in the end, so components
+are exact.
+
+Before a set is moved, a short parity sketch gives a lower bound of how much two sets
+differ, which rules out nearly all pairs that share a passage but aren't similar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -42,8 +48,10 @@ FREQUENT_TABLE = 1_000_000
 CHUNK_SHINGLES = 3_000_000
 # Shingles in at least this many documents are known to have a list of several.
 HOT = 1_000
-# After the first pass, this many groups of each list's components are compared at once.
-BUCKETS = 8
+# Passes in which two members stand for each list.
+FIRST_PASSES = 3
+# 64-bit numbers in a sketch, and in its folded form.
+SKETCH, FOLDED = 64, 8
 NODE_BROADCAST_ROWS = 1_000_000
 
 
@@ -61,17 +69,29 @@ def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view(np.int64).ravel(), (offsets - offsets[0]) // HASH_BYTES
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of 4,096 classes of shingles, whether the set has an odd number of them.
+
+    Each shingle that only one of two sets has changes one bit, so sketches never
+    differ in more bits than the sets do in shingles.
+    """
+    odd = np.bincount((hashes >> np.uint64(30)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        sizes, nodes, sets = [], [], []
+        sizes, nodes, sketches, sets = [], [], [], []
         for w in words(batch["text"], fold_case=True):
             for s in shingle_sets(w, SHINGLE_WORDS):
                 sizes.append(len(s))
                 nodes.append(int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None)
+                sketches.append(_sketch(s))
                 sets.append(_pack(s))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())],
-            names=["doc_id", "n_shingles", "node", "shingles"],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+             pa.array(sketches, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
+            names=["doc_id", "n_shingles", "node", "sketch", "shingles"],
         )
 
 
@@ -150,6 +170,19 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked))
 
 
+def _may_link(a: str, b: str) -> Column:
+    """False for two rows (struct columns with size and sketch) whose sets can't be similar."""
+    size = F.col(f"{a}.size") + F.col(f"{b}.size")
+
+    def similar(differing: Column) -> Column:
+        return (100 + PERCENT) * differing <= (100 - PERCENT) * size
+
+    # The folded sketch is quick to compare and rules out most pairs alone.
+    folded = [F.bit_count(F.col(f"{a}.folded")[i].bitwiseXOR(F.col(f"{b}.folded")[i])) for i in range(FOLDED)]
+    bits = F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return similar(sum(folded, F.lit(0))) & similar(F.aggregate(bits, F.lit(0), lambda total, n: total + n))
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that are similar enough. Only the sets of nodes in pairs are moved."""
     nodes = stage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
@@ -162,53 +195,61 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_probe, "a long, b long")
 
 
-def _candidate_pairs(lists: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Some members of each list, joined with all members of other components; and the former."""
-    bucket = F.pmod(F.xxhash64("component"), F.lit(buckets))
-    member = F.struct("component", "node", "size")
+def _first_pairs(lists: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
+    """Two members of each list, with the members of other components that may be similar."""
+    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("place"), "component", "node", "size")
     leaders = (
-        lists.groupBy("shingle", bucket.alias("bucket")).agg(F.min(member).alias("low"), F.max(member).alias("high"))
-        .select("shingle", F.explode(F.array_distinct(F.array("low", "high"))).alias("leader"))
+        lists.groupBy("shingle").agg(F.min(order).alias("low"), F.max(order).alias("high"))
+        .select("shingle", F.explode(F.array("low", "high")).alias("leader"))
     )
-    return lists.join(leaders, "shingle").where(
+    pairs = lists.join(leaders, "shingle").where(
         (F.col("component") != F.col("leader.component"))
         & (100 * F.least("size", "leader.size") >= PERCENT * F.greatest("size", "leader.size"))
-    ), leaders
+    ).select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+    x, y = (sketches.select(F.col("node").alias(n), F.struct("size", "sketch", "folded").alias(f"of_{n}")) for n in "ab")
+    return pairs.join(x, "a").join(y, "b").where(_may_link("of_a", "of_b")).select("a", "b")
+
+
+def _last_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of a list in different components that may be similar."""
+    largest = (
+        lists.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+        .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most")).select("shingle", "most.component")
+    )
+    members = stage(lists.join(sketches.select("node", "sketch", "folded"), "node"), "near-members")
+    member = F.struct("node", "component", "size", "sketch", "folded")
+    outside = members.join(largest, ["shingle", "component"], "left_anti").select("shingle", member.alias("x"))
+    return outside.join(
+        members.select(F.col("shingle").alias("list"), member.alias("y")),
+        (F.col("shingle") == F.col("list")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y"),
+    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of the nodes in ``lists``: ``node`` and ``component``."""
+    owners = stage(lists.select("node", F.col("node").alias("component")).distinct(), "near-components")
+    folded = [reduce(Column.bitwiseXOR, [F.col("sketch")[j] for j in range(i, SKETCH, FOLDED)]) for i in range(FOLDED)]
+    sketches = stage(
+        sets.where("node IS NOT NULL").groupBy("node").agg(
+            F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")).withColumn("folded", F.array(*folded)),
+        "near-sketches")
     lists = lists.withColumn("component", F.col("node"))
-    owners = stage(lists.select("node", "component").distinct(), "near-components")
-    compared = None
-    while True:
+    for turn in range(FIRST_PASSES + 1):
         # Only lists with members in several components have anything left to compare.
         open_lists = lists.groupBy("shingle").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low <> high").select("shingle")
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
         lists = stage(lists.join(open_lists, "shingle"), "near-lists")
-        if lists.isEmpty():
-            return owners
-        # At first, two members stand for each list: most lists are one group of copies.
-        found, leaders = _candidate_pairs(lists, 1 if compared is None else BUCKETS)
-        pairs = found.select(
-            F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "near-pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        links = stage(_links(pairs, sets), "near-links")
-        done = leaders.select("shingle", F.col("leader.node").alias("node")).distinct()
-        lists = lists.join(done, ["shingle", "node"], "left_anti")
-        if not links.isEmpty():
-            low = owners.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-            high = owners.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-            merged = connected_components(
-                links.join(low, "a").join(high, "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
-            ).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-            renamed = F.coalesce("merged", "component").alias("component")
-            owners = stage(owners.join(merged, "component", "left").select("node", renamed), "near-components")
-            lists = lists.drop("component").join(owners, "node")
+        pairs = _first_pairs(lists, sketches, turn) if turn < FIRST_PASSES else _last_pairs(lists, sketches)
+        links = stage(_links(stage(pairs, "near-pairs"), sets), "near-links")
+        low = owners.select(F.col("node").alias("a"), F.col("component").alias("ca"))
+        high = owners.select(F.col("node").alias("b"), F.col("component").alias("cb"))
+        merged = connected_components(
+            links.join(low, "a").join(high, "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+        ).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        renamed = F.coalesce("merged", "component").alias("component")
+        owners = stage(owners.join(merged, "component", "left").select("node", renamed), "near-components")
+        lists = lists.drop("component").join(owners, "node")
+    return owners
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -222,7 +263,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     sets = stage(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_set_batches, "doc_id long, n_shingles long, node long, shingles binary"),
+        .mapInArrow(_set_batches, "doc_id long, n_shingles long, node long, sketch array<long>, shingles binary"),
         "near-sets",
     )
     context = docs.sparkSession.sparkContext
