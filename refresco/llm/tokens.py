@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -11,7 +12,7 @@ import tokenizers
 
 WIDTH = np.dtype("<u4")
 # Entries after which a process forgets the words it has seen, to bound its memory.
-CACHE_WORDS = 1_500_000
+CACHE_WORDS = 1_200_000
 
 # A space after a visible character always begins a new token in byte-level
 # vocabularies with the usual split rule, so a text can be cut there.
@@ -19,10 +20,10 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 
 class Encoder(dict):
-    """Maps pieces of text to their ids as little-endian unsigned 32-bit integers.
+    """Maps words to their ids as little-endian unsigned 32-bit integers.
 
     Texts are cut where the tokenizer's own split rule never joins characters, so
-    that the ids of the pieces, put together, are the ids of the text. Strings of
+    that the ids of the parts, put together, are the ids of the text. Strings of
     special tokens in a text are ordinary text. A tokenizer whose rule isn't known
     here encodes whole texts.
     """
@@ -34,13 +35,12 @@ class Encoder(dict):
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         split = rules.get("pre_tokenizer") or {}
-        self.folds_case = "Lowercase" in json.dumps(rules.get("normalizer"))
+        self._folds_case = "Lowercase" in json.dumps(rules.get("normalizer"))
+        self._spaced = self._words = None
         if split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space"):
-            self._cut = _BEFORE_SPACE.split
-        elif self.folds_case and split.get("type") == "Sequence" and "Removed" in json.dumps(split):
-            self._cut = str.split
-        else:
-            self._cut = None
+            self._spaced = _AfterSpace(self)
+        elif self._folds_case and split.get("type") == "Sequence" and "Removed" in json.dumps(split):
+            self._words = str.split
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_WORDS:
@@ -48,23 +48,59 @@ class Encoder(dict):
         word = piece[1:-1] if piece[:1] == " " else piece[:-1]
         if piece[-1:] in {".", ","} and word.isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
-        elif self.folds_case and piece.isascii() and not piece.islower() and piece.isalpha():
+        elif self._folds_case and piece.isascii() and not piece.islower() and piece.isalpha():
             ids = self[piece.lower()]
         else:
-            ids = self._plain(piece)
+            ids = self.plain(piece)
         self[piece] = ids
         return ids
 
-    def _plain(self, text: str) -> bytes:
+    def plain(self, text: str) -> bytes:
+        """The ids of ``text`` straight from the tokenizer."""
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, WIDTH).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """All ids of ``text``; a null text has none."""
         if not text:
             return b""
-        if self._cut is None:
-            return self._plain(text)
-        return b"".join(map(self.__getitem__, self._cut(text)))
+        if self._words:
+            return b"".join(map(self.__getitem__, self._words(text)))
+        if self._spaced is None:
+            return self.plain(text)
+        first, *rest = text.split(" ")
+        if first and not first[-1].isspace():
+            with suppress(_OpenPiece):
+                return self[first] + b"".join(map(self._spaced.__getitem__, rest))
+        return b"".join(map(self.__getitem__, _BEFORE_SPACE.split(text)))
+
+
+class _OpenPiece(Exception):
+    """White space before the next space: the text can't be cut there."""
+
+
+class _AfterSpace(dict):
+    """Ids of words that follow a space, by the word without it."""
+
+    def __init__(self, words: Encoder) -> None:
+        super().__init__()
+        self._encoder = words
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace():
+            raise _OpenPiece
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        before, line_end, after = word.partition("\n")
+        if line_end and before and not before[-1].isspace() and not after[0].isspace() and "\n" not in after:
+            # A single line end between visible characters is a token of its own. Such
+            # pairs of words are rarely seen again, so they aren't kept.
+            return self[before] + self._encoder["\n"] + self._encoder[after]
+        if word[-1] in {".", ","} and word[:-1].isalpha():
+            ids = self[word[:-1]] + self._encoder[word[-1]]
+        else:
+            ids = self._encoder.plain(" " + word)
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
