@@ -63,7 +63,7 @@ class Encoder(dict):
         """All ids of ``text``; a null text has none."""
         if not text:
             return b""
-        if self._words:
+        if self._words and not any(c in text for c in "\x1c\x1d\x1e\x1f"):  # blanks to Python alone
             return b"".join(map(self.__getitem__, self._words(text)))
         if self._spaced is None:
             return self.plain(text)
