@@ -1,25 +1,8 @@
-"""Broadcast decisions backed by a measured row count."""
+"""Partitioning of inputs with fewer partitions than cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A lookup side is broadcast only when it has at most this many rows; larger
-# sides are left to Spark's shuffle joins.
-DIMENSION_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The count reads the (small) lookup side once; a side that outgrows the
-    bound falls back to a sort-merge or shuffled hash join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread ``df`` round-robin when its scan has fewer partitions than cores.

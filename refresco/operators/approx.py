@@ -45,6 +45,10 @@ def approx_sale_quantiles(
 def audit_sample(rows: DataFrame, rate: float = 0.01, seed: int = 20240101) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``rate``.
 
-    The same seed over the same input (and partitioning) gives the same sample.
+    A row is drawn by a hash of its values, the seed and, for repeated rows, its
+    number among its copies. The same rows give the same sample in any file layout.
     """
-    return rows.sample(withReplacement=False, fraction=rate, seed=seed)
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_copias"))
+    copies = counted.withColumn("_copia", F.explode(F.sequence(F.lit(1), F.col("_copias"))))
+    draw = F.pmod(F.xxhash64(*rows.columns, "_copia", F.lit(seed)), F.lit(1 << 30))
+    return copies.where(draw < int(rate * (1 << 30))).select(*rows.columns)

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refresco import schemas
-from refresco.functions.sizing import bounded_broadcast
 from refresco.functions.text import normalize_text, parse_date, parse_integer, trim_white_space
 from refresco.sources.tables import Dimensions
 
@@ -82,7 +81,7 @@ def keep_first_copies(normalized: DataFrame) -> DataFrame:
 def _distinct_keys(df: DataFrame, key: str, alias: str, cache: bool = False) -> DataFrame:
     keys = df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
     keys = keys.withColumn(f"{alias}_ok", F.lit(True))
-    return bounded_broadcast(keys.cache() if cache else keys)
+    return keys.cache() if cache else keys
 
 
 @dataclass(frozen=True)

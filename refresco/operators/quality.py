@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refresco import schemas
-from refresco.functions.sizing import bounded_broadcast
 from refresco.functions.text import trim_white_space
 from refresco.sources.tables import Dimensions
 
 
 def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
     keys = df.select(F.col(key).alias(f"_{flag}")).where(F.col(f"_{flag}").isNotNull()).distinct()
-    return bounded_broadcast(keys.withColumn(flag, F.lit(True)))
+    return keys.withColumn(flag, F.lit(True))
 
 
 def unmatched_sales(ope: DataFrame, dims: Dimensions) -> DataFrame:
@@ -40,7 +39,7 @@ def unmatched_sales(ope: DataFrame, dims: Dimensions) -> DataFrame:
 
 def geography_mismatch(ope: DataFrame, mun: DataFrame) -> DataFrame:
     """Sales whose municipality belongs to another department (or to none)."""
-    homes = bounded_broadcast(
+    homes = (
         mun.select("id_municipio", F.col("id_departamento").alias("departamento_del_municipio"))
     )
     pairs = ope.where(F.col("id_departamento").isNotNull()).join(homes, "id_municipio", "inner")
@@ -95,10 +94,10 @@ def dimension_key_check(
     productos: DataFrame,
 ) -> DataFrame:
     """One row per (table, key, problem) with the number of rows showing it."""
-    region_keys = bounded_broadcast(
+    region_keys = (
         regiones.select(F.col("id_region").alias("_r")).where(F.col("_r").isNotNull()).distinct()
     )
-    department_keys = bounded_broadcast(
+    department_keys = (
         departamentos.select(F.col("id_departamento").alias("_d"))
         .where(F.col("_d").isNotNull())
         .distinct()

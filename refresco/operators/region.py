@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refresco import schemas
-from refresco.functions.sizing import bounded_broadcast
 
 
 class RegionConflictError(ValueError):
@@ -39,7 +38,7 @@ def prepared_region_lookup(dep: DataFrame, cache: bool = False) -> DataFrame:
     batches.
     """
     lookup = region_lookup(dep)
-    return bounded_broadcast(lookup.cache() if cache else lookup)
+    return lookup.cache() if cache else lookup
 
 
 def add_region_id(ope: DataFrame, dep: DataFrame, lookup: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refresco import schemas
-from refresco.functions.sizing import bounded_broadcast
 
 
 def _totals(with_lines: bool = True):
@@ -27,7 +26,7 @@ def with_region(rows: DataFrame, dep: DataFrame) -> DataFrame:
     """View rows with ``id_region`` of their department (NULL if none)."""
     from refresco.operators.region import region_lookup
 
-    lookup = bounded_broadcast(region_lookup(dep))
+    lookup = region_lookup(dep)
     return rows.join(lookup, "id_departamento", "left")
 
 
@@ -42,7 +41,7 @@ def sales_by_department(rows: DataFrame) -> DataFrame:
 
 def sales_by_region(rows: DataFrame, dep: DataFrame, regions: DataFrame) -> DataFrame:
     grouped = with_region(rows, dep).groupBy("id_region").agg(*_totals())
-    names = bounded_broadcast(
+    names = (
         regions.groupBy("id_region").agg(F.min("nombre").alias("region"))
     )
     return grouped.join(names, "id_region", "left").select(

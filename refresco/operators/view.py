@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from refresco import schemas
 from refresco.functions.amounts import sale_amount
-from refresco.functions.sizing import bounded_broadcast
 from refresco.sources.tables import Dimensions
 
 VIEW_NAME = "vista_operaciones"
@@ -66,7 +65,7 @@ def _product_names(pro: DataFrame, *extra: str) -> DataFrame:
 
 def join_department(ope: DataFrame, dep: DataFrame) -> DataFrame:
     """Each sale with the name of the department of its own key."""
-    names = bounded_broadcast(_department_names(dep))
+    names = _department_names(dep)
     return ope.join(names, "id_departamento", "inner").select(
         *schemas.SALES_COLUMNS, "departamento"
     )
@@ -74,7 +73,7 @@ def join_department(ope: DataFrame, dep: DataFrame) -> DataFrame:
 
 def join_municipality(ope: DataFrame, mun: DataFrame) -> DataFrame:
     """Each sale with the name of its municipality, matched on the id alone."""
-    names = bounded_broadcast(_municipality_names(mun))
+    names = _municipality_names(mun)
     return ope.join(names, "id_municipio", "inner").select(
         *schemas.SALES_COLUMNS, "municipio"
     )
@@ -82,7 +81,7 @@ def join_municipality(ope: DataFrame, mun: DataFrame) -> DataFrame:
 
 def join_product(ope: DataFrame, pro: DataFrame) -> DataFrame:
     """Each sale with its product's name and current unit price."""
-    names = bounded_broadcast(_product_names(pro))
+    names = _product_names(pro)
     return ope.join(names, "id_producto", "inner").select(
         *schemas.SALES_COLUMNS, "producto", "precio"
     )
@@ -101,9 +100,9 @@ def sale_amounts(ope: DataFrame, pro: DataFrame) -> DataFrame:
 
 def sales_rows(ope: DataFrame, dims: Dimensions, *product_extra: str) -> DataFrame:
     """The view's twelve columns without ordering (plus any product columns asked for)."""
-    dep = bounded_broadcast(_department_names(dims.departamentos))
-    mun = bounded_broadcast(_municipality_names(dims.municipios))
-    pro = bounded_broadcast(_product_names(dims.productos, *product_extra))
+    dep = _department_names(dims.departamentos)
+    mun = _municipality_names(dims.municipios)
+    pro = _product_names(dims.productos, *product_extra)
     joined = (
         ope.join(dep, "id_departamento", "inner")
         .join(mun, "id_municipio", "inner")

@@ -36,8 +36,10 @@ def cleanse_operations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected raw lines with their origin, normalized text and reason."""
-    return cleansed_feed(spark, folder).rejected
+    """Write the rejected raw lines, with origin and reason, to a table of their own and read it."""
+    target = new_work_dir(spark, "ventas_rechazadas")
+    cleansed_feed(spark, folder).rejected.write.parquet(target)
+    return etl.read_rejects(spark, target)
 
 
 def run_etl_with_region(spark: SparkSession, folder: str) -> etl.EtlOutput:

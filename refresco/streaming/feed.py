@@ -83,31 +83,13 @@ def ingest_raw_feed(
     *,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
-    redelivery_within: str | None = None,
 ) -> StreamingQuery:
     """Append each distinct ``(archivo, num_linea)`` line once to ``landing``.
 
-    Without ``redelivery_within`` every line ever landed stays in the state,
-    which is exact but grows with the feed. With a bound such as ``"7 days"``
-    the state keeps a line only until the watermark (newest ``recibido_en``
-    seen minus the bound) passes its arrival time. A copy carries its
-    original's arrival time, so a copy that comes later is still dropped; a
-    line whose ``recibido_en`` is already behind the watermark is treated as
-    late and dropped too, so the bound must exceed how far behind the newest
-    arrival a first delivery can be.
+    Every line ever landed stays in the state, so a copy is dropped and a first
+    delivery kept however late they come.
     """
-    lines = read_feed_stream(spark, source, max_files_per_trigger)
-    if redelivery_within is None:
-        lines = lines.dropDuplicates(["archivo", "num_linea"])
-    else:
-        # A watermark needs a zoned timestamp; the arrival time is read in the
-        # session time zone only to order arrivals.
-        lines = (
-            lines.withColumn("_llegada", F.col("recibido_en").cast(T.TimestampType()))
-            .withWatermark("_llegada", redelivery_within)
-            .dropDuplicatesWithinWatermark(["archivo", "num_linea"])
-            .drop("_llegada")
-        )
+    lines = read_feed_stream(spark, source, max_files_per_trigger).dropDuplicates(["archivo", "num_linea"])
     writer = (
         lines.writeStream.format("parquet")
         .outputMode("append")

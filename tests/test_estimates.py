@@ -38,6 +38,12 @@ def test_quantile_rank_error(spark, data_dir):
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
+def test_sample_does_not_depend_on_file_layout(spark):
+    rows = spark.range(20_000).selectExpr("id % 9000 AS a", "id % 3 AS b")
+    one, other = (sorted(map(tuple, approx.audit_sample(rows.repartition(n), 0.05, 7).collect())) for n in (1, 7))
+    assert one == other and 800 < len(one) < 1200
+
+
 def test_sample_is_repeatable_and_bounded(spark, data_dir):
     rows = view_reports._rows(spark, f"{data_dir}/sf0.01")
     a = approx.audit_sample(rows, 0.01, 7).collect()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from refresco import schemas
 from refresco.plans import database
 from refresco.sources import csv_files, jdbc
@@ -82,3 +84,20 @@ def test_etl_command_overwrites_on_rerun(spark, data_dir, scratch_dir, capsys):
     for _ in range(2):
         etl.main(args)
         assert capsys.readouterr().out.strip() == expected
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sales_files_keep_quoted_fields_whole(spark, scratch_dir, ansi):
+    # Made-up fields with everything that needs quotes in a CSV file.
+    fields = ['a "b" c', 'x";y', "two\nlines", "ends in \\", None, "plain", "last"]
+    quoted = ['"' + f.replace('"', '""') + '"' if f else "" for f in fields]
+    with open(f"{scratch_dir}/ventas.csv", "w", encoding="utf-8") as file:
+        file.write("h;" * 6 + "h\n" + ";".join(quoted) + "\n" + ";".join(["1"] * 7) + "\n")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = csv_files.read_sales_files(spark, scratch_dir).orderBy("num_linea").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert [list(r)[2:] for r in rows] == [fields, ["1"] * 7]
+    assert [r["num_linea"] for r in rows] == [2, 4]

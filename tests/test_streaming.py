@@ -52,7 +52,7 @@ def test_ingest_drops_redelivered_copies(spark, data_dir, scratch_dir):
     assert got.exceptAll(raw.distinct()).count() == 0
 
 
-def test_bounded_ingest_drops_copies_and_expires_state(spark, scratch_dir):
+def test_ingest_drops_copies_in_later_files(spark, scratch_dir):
     # Made-up lines: three files a day apart; the third redelivers a line of the
     # second and one of the first, each copy with its original's arrival time.
     def line(archivo, n, day, hour):
@@ -68,12 +68,9 @@ def test_bounded_ingest_drops_copies_and_expires_state(spark, scratch_dir):
         spark.createDataFrame(rows, feed.schemas.VENTAS_CRUDAS).coalesce(1).write.mode(
             "append"
         ).parquet(source)
-        query = feed.ingest_raw_feed(spark, source, landing, cp, redelivery_within="1 day")
+        feed.ingest_raw_feed(spark, source, landing, cp)
     got = sorted((r.archivo, r.num_linea) for r in feed.read_landing(spark, landing).collect())
     assert got == sorted({(r[0], r[1]) for r in first + second + third})
-    # The last batch's watermark (5 March 10:00 minus a day) has passed the
-    # first two files, so only the third file's lines are still held.
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
 def test_stream_etl_on_rocksdb_state(spark, data_dir, scratch_dir):
