@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from refresco import schemas
 from refresco.operators import view
 from refresco.operators.positions import with_positions
-from refresco.sources.tables import Dimensions
+from refresco.sources.tables import Dimensions, read_dimensions, read_table
 
 D = Decimal
 
@@ -91,10 +91,12 @@ def test_positions_follow_sort(golden):
     assert in_order == [3, 1, 2, 11, 11, 7, 12, 4, 5, 6]
 
 
-def test_plan_broadcasts_dimensions_without_python(spark, golden):
-    ope, dims = golden
+def test_plan_broadcasts_dimensions_without_python(spark, data_dir):
+    # Stored tables: Spark knows their size and chooses the join by it.
+    folder = f"{data_dir}/sf0.001"
+    ope, dims = read_table(spark, folder, "operaciones"), read_dimensions(spark, folder)
     plan = view.sales_view(ope, dims)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    assert plan.count("BroadcastHashJoin") == 3
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
