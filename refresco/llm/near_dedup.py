@@ -236,8 +236,15 @@ def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
     lists = lists.withColumn("component", F.col("node"))
     for turn in range(FIRST_PASSES + 1):
         # Only lists with members in several components have anything left to compare.
-        open_lists = lists.groupBy("shingle").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+        # The shingles of a shared passage have lists with the same members, told by two
+        # 64-bit sums of their hashes; one of them stands for all.
+        open_lists = (
+            lists.groupBy("shingle").agg(
+                F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                *[F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2)])
+            .where("low <> high").groupBy("n", "members_1", "members_2").agg(F.min("shingle").alias("shingle"))
+            .select("shingle")
+        )
         lists = stage(lists.join(open_lists, "shingle"), "near-lists")
         pairs = _first_pairs(lists, sketches, turn) if turn < FIRST_PASSES else _last_pairs(lists, sketches)
         links = stage(_links(stage(pairs, "near-pairs"), sets), "near-links")
