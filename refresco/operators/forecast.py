@@ -1,8 +1,8 @@
 """Weekly demand forecast per department and product.
 
-For every (department, product) series the units of the last ``history_weeks``
-complete weeks are taken, weeks without sales counting as zero, and a least
-squares line over the week index is fitted with Spark's ``regr_slope`` and
+For every (department, product) series the units of all complete weeks since the
+first sale of any series are taken, weeks without sales counting as zero, and a
+least squares line over the week index is fitted with Spark's ``regr_slope`` and
 ``regr_intercept`` aggregates. The forecast for the next ``horizon_weeks``
 weeks extends the line, floored at zero units. Cancelled lines (``ANULADO``)
 are not demand and are left out.
@@ -55,11 +55,14 @@ def last_complete_week(weekly: DataFrame) -> dt.date | None:
 def forecast_units(
     weekly: DataFrame,
     last_week: dt.date,
-    history_weeks: int = 26,
     horizon_weeks: int = 4,
 ) -> DataFrame:
-    """Forecast rows for the ``horizon_weeks`` weeks after ``last_week``."""
-    first_week = last_week - dt.timedelta(weeks=history_weeks - 1)
+    """Forecast rows for the ``horizon_weeks`` weeks after ``last_week``.
+
+    Every series with demand up to ``last_week`` gets a forecast.
+    """
+    first_week = min(weekly.agg(F.min("semana").alias("s")).first()["s"] or last_week, last_week)
+    history_weeks = (last_week - first_week).days // 7 + 1
     recent = weekly.where(F.col("semana").between(F.lit(first_week), F.lit(last_week)))
     series = recent.select(*SERIES_KEYS).distinct()
     grid = series.select(
@@ -97,23 +100,22 @@ def forecast_units(
     )
 
 
-def _empty_forecast(weekly: DataFrame, history_weeks: int, horizon_weeks: int) -> DataFrame:
-    return forecast_units(weekly, dt.date(1970, 1, 5), history_weeks, horizon_weeks).where(F.lit(False))
+def _empty_forecast(weekly: DataFrame, horizon_weeks: int) -> DataFrame:
+    return forecast_units(weekly, dt.date(1970, 1, 5), horizon_weeks).where(F.lit(False))
 
 
-def demand_forecast(rows: DataFrame, history_weeks: int = 26, horizon_weeks: int = 4) -> DataFrame:
+def demand_forecast(rows: DataFrame, horizon_weeks: int = 4) -> DataFrame:
     weekly = reliable_checkpoint(weekly_units(rows))
     last_week = last_complete_week(weekly)
     if last_week is None:
-        return _empty_forecast(weekly, history_weeks, horizon_weeks)
-    return forecast_units(weekly, last_week, history_weeks, horizon_weeks)
+        return _empty_forecast(weekly, horizon_weeks)
+    return forecast_units(weekly, last_week, horizon_weeks)
 
 
-def forecast_backtest(rows: DataFrame, holdout_weeks: int = 4, history_weeks: int = 26) -> DataFrame:
+def forecast_backtest(rows: DataFrame, holdout_weeks: int = 4) -> DataFrame:
     """Error of the forecast on the last ``holdout_weeks`` complete weeks.
 
-    The forecast is fitted on the ``history_weeks`` weeks before the held-out
-    ones and compared with what was sold, week by week; a series with no
+    The forecast is fitted on all weeks before the held-out ones and compared with what was sold, week by week; a series with no
     history is forecast as zero, and a week without sales counts as zero sold.
     Per series: units sold and forecast over the held-out weeks, the mean
     absolute error per week, the bias (mean forecast minus sold per week) and
@@ -122,11 +124,11 @@ def forecast_backtest(rows: DataFrame, holdout_weeks: int = 4, history_weeks: in
     weekly = reliable_checkpoint(weekly_units(rows))
     last_week = last_complete_week(weekly)
     if last_week is None:
-        predicted = _empty_forecast(weekly, history_weeks, holdout_weeks)
+        predicted = _empty_forecast(weekly, holdout_weeks)
         last_week = dt.date(1970, 1, 5)
     else:
         cutoff = last_week - dt.timedelta(weeks=holdout_weeks)
-        predicted = forecast_units(weekly, cutoff, history_weeks, holdout_weeks)
+        predicted = forecast_units(weekly, cutoff, holdout_weeks)
     first_held = last_week - dt.timedelta(weeks=holdout_weeks - 1)
     sold = weekly.where(F.col("semana").between(F.lit(first_held), F.lit(last_week)))
     pairs = predicted.select(*SERIES_KEYS, "semana", "unidades_previstas").join(
@@ -156,7 +158,7 @@ def forecast_backtest(rows: DataFrame, holdout_weeks: int = 4, history_weeks: in
 
 
 # Reference SQL (DuckDB dialect) of the forecast and its backtest over the view
-# rows ``vista`` (26 weeks of history, 4 weeks ahead or held out), used by the
+# rows ``vista`` (all complete weeks of history, 4 weeks ahead or held out), used by the
 # tests as an independent check. ``w`` is the weekly demand, ``lw`` the last
 # complete week.
 _WEEKLY_DEMAND_SQL = """
@@ -170,9 +172,9 @@ _WEEKLY_DEMAND_SQL = """
          FROM d)
 """
 
-# Least-squares line per series over the 26 weeks ending at ``corte``.
+# Least-squares line per series over all weeks up to ``corte``.
 _FITTED_SQL = """
-, h AS (SELECT corte, CAST(corte - INTERVAL 175 DAY AS DATE) AS primera FROM c)
+, h AS (SELECT corte, least((SELECT min(semana) FROM w), corte) AS primera FROM c)
 , s AS (SELECT DISTINCT id_departamento, id_producto FROM w, h
         WHERE semana BETWEEN h.primera AND h.corte)
 , g AS (SELECT s.id_departamento, s.id_producto, CAST(x.semana AS DATE) AS semana, h.primera
@@ -187,7 +189,7 @@ _FITTED_SQL = """
           FROM f GROUP BY 1, 2)
 , p AS (SELECT fit.id_departamento, fit.id_producto,
                CAST(h.corte + INTERVAL (7 * k) DAY AS DATE) AS semana, CAST(k AS INTEGER) AS horizonte,
-               greatest(coalesce(intercepto + pendiente * (25.0 + k), media), 0.0) AS unidades_previstas
+               greatest(coalesce(intercepto + pendiente * (date_diff('day', h.primera, h.corte) / 7 + k), media), 0.0) AS unidades_previstas
         FROM fit, h, range(1, 5) AS r(k))
 """
 

@@ -58,12 +58,12 @@ def test_forecast_recovers_a_line(spark):
     weeks = [start + dt.timedelta(weeks=i) for i in range(30)]
     data = [(5, 1001, w, 10.0 + 2.0 * i) for i, w in enumerate(weeks)]
     weekly = spark.createDataFrame(data, "id_departamento int, id_producto long, semana date, unidades double")
-    out = forecast.forecast_units(weekly, weeks[-1], history_weeks=26, horizon_weeks=4).collect()
-    ts = np.arange(26, dtype=float)
-    ys = np.array([r[3] for r in data[-26:]])
+    out = forecast.forecast_units(weekly, weeks[-1], horizon_weeks=4).collect()
+    ts = np.arange(30, dtype=float)
+    ys = np.array([r[3] for r in data])
     slope, intercept = np.polyfit(ts, ys, 1)
     for r in out:
-        expected = intercept + slope * (25 + r.horizonte)
+        expected = intercept + slope * (29 + r.horizonte)
         assert abs(r.unidades_previstas - expected) < 1e-6
         assert r.semana == weeks[-1] + dt.timedelta(weeks=r.horizonte)
 
@@ -125,8 +125,8 @@ def test_forecast_backtest_matches_brute_force(spark):
     df = spark.createDataFrame(
         rows, "id_departamento int, id_producto long, fecha date, cantidad int, estado string"
     )
-    got = {(r.id_departamento, r.id_producto): r for r in forecast.forecast_backtest(df, 4, 26).collect()}
-    expected = _brute_backtest(rows, 4, 26)
+    got = {(r.id_departamento, r.id_producto): r for r in forecast.forecast_backtest(df, 4).collect()}
+    expected = _brute_backtest(rows, 4, 36)
     assert set(got) == set(expected)
     for key, (real, pred, mae, bias, wape) in expected.items():
         r = got[key]

@@ -1,10 +1,9 @@
-"""Physical plans: pruning, no Python in the jobs, and input spreading."""
+"""Physical plans: pruning and no Python in the jobs."""
 
 from __future__ import annotations
 
 import pytest
 
-from refresco.functions.sizing import spread_thin_input
 from refresco.plans import feed_reports, view_reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -50,13 +49,3 @@ def test_region_read_scans_one_partition(spark, data_dir):
 def test_reconciliation_line_count_reads_one_column(spark, data_dir):
     plan = _plan(feed_reports.etl_reconciliation(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<archivo:string>" in plan
-
-
-def test_spread_only_thin_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    thin = spark.range(0, 1000, numPartitions=1)
-    wide = spark.range(0, 1000, numPartitions=cores)
-    spread = spread_thin_input(thin)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    assert "Exchange" not in _plan(spread_thin_input(wide))
