@@ -22,6 +22,15 @@ def _totals(with_lines: bool = True):
     ]
 
 
+def _summed_totals():
+    """Totals of rows that hold totals already."""
+    return [
+        F.sum("lineas").alias("lineas"),
+        F.sum("unidades").alias("unidades"),
+        F.sum("venta_total").cast(schemas.AMOUNT_SUM).alias("venta_total"),
+    ]
+
+
 def with_region(rows: DataFrame, dep: DataFrame) -> DataFrame:
     """View rows with ``id_region`` of their department (NULL if none)."""
     from refresco.operators.region import region_lookup
@@ -73,11 +82,15 @@ def daily_sales(rows: DataFrame) -> DataFrame:
 
 
 def geo_rollup(rows: DataFrame, dep: DataFrame) -> DataFrame:
-    """Totals per municipality, department, region and overall in one pass."""
+    """Totals per municipality, department, region and overall.
+
+    Sales are summed per municipality first, so only those totals are repeated per level.
+    """
+    finest = rows.groupBy("id_departamento", "id_municipio").agg(*_totals())
     grouped = (
-        with_region(rows, dep)
+        with_region(finest, dep)
         .rollup("id_region", "id_departamento", "id_municipio")
-        .agg(*_totals(), F.grouping_id().alias("_gid"))
+        .agg(*_summed_totals(), F.grouping_id().alias("_gid"))
     )
     level = (
         F.when(F.col("_gid") == 0, "municipio")
@@ -98,11 +111,12 @@ def geo_rollup(rows: DataFrame, dep: DataFrame) -> DataFrame:
 
 def product_region_cube(rows: DataFrame, dep: DataFrame) -> DataFrame:
     """Totals over every combination of region and flavour (``rows`` has ``sabor``)."""
+    finest = rows.groupBy("id_departamento", "sabor").agg(*_totals())
     grouped = (
-        with_region(rows, dep)
+        with_region(finest, dep)
         .cube("id_region", "sabor")
         .agg(
-            *_totals(),
+            *_summed_totals(),
             F.grouping("id_region").alias("_gr"),
             F.grouping("sabor").alias("_gs"),
         )
