@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refresco.operators import approx, forecast, quality, region, reports, view
+from refresco.operators import approx, forecast, price_history, quality, region, reports, view
 from refresco.operators.positions import with_positions
 from refresco.sources.tables import read_dimensions, read_table
 
@@ -196,6 +196,11 @@ def audit_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int
     return approx.audit_sample(_rows(spark, folder), rate, seed)
 
 
+def value_sales_at_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale valued at the unit price of its own day."""
+    return price_history.value_sales_at_date(_sales(spark, folder), read_table(spark, folder, "historial_precios"))
+
+
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(_rows(spark, folder))
 

@@ -65,6 +65,16 @@ PRODUCTOS = T.StructType(
     ]
 )
 
+HISTORIAL_PRECIOS = T.StructType(
+    [
+        T.StructField("id_precio", T.LongType()),
+        T.StructField("id_producto", T.LongType()),
+        T.StructField("precio", PRICE),
+        T.StructField("vigente_desde", T.DateType()),
+        T.StructField("vigente_hasta", T.DateType()),
+    ]
+)
+
 GEOGRAFIA_LINEAS = T.StructType(
     [
         T.StructField("num_linea", T.LongType()),
@@ -124,6 +134,7 @@ TABLES = {
     "departamentos": DEPARTAMENTOS,
     "municipios": MUNICIPIOS,
     "productos": PRODUCTOS,
+    "historial_precios": HISTORIAL_PRECIOS,
     "geografia_lineas": GEOGRAFIA_LINEAS,
     "ventas_crudas": VENTAS_CRUDAS,
 }
