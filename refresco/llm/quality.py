@@ -29,9 +29,11 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
-# Fewer documents than this don't make a group of their own: they are judged with
-# the other small groups of their language, or failing that, of the corpus.
+# Fewer documents within the fixed limits than this don't make a group of their own:
+# they are judged with the other small groups of their language, or failing that, of
+# the corpus. What is left then and still too small is compared with the whole corpus.
 MIN_GROUP = 400
+REST = "all"
 STEPS = 4
 CORE_SHARE = 0.75
 # Squared distance beyond which a document is rejected. Five independent normal
@@ -118,15 +120,18 @@ def _vector() -> list[Column]:
 
 
 def _with_group(stats: DataFrame) -> DataFrame:
-    """Add ``grp``: language and source, or a pool of the groups too small to stand alone."""
+    """Add ``grp``: language and source, or a pool of the groups too small to stand alone.
+
+    Only documents within the fixed limits count, as only they are compared.
+    """
     small = F.when(F.col("n") < MIN_GROUP, F.col("n"))
     keys = (
-        stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
+        stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
         .withColumn("n_pool", F.sum(small).over(Window.partitionBy("lang")))
         .select(
             F.col("lang").alias("k_lang"), F.col("source").alias("k_source"),
             F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct("lang", "source")))
-            .when(F.col("n_pool") >= MIN_GROUP, F.to_json(F.struct("lang"))).otherwise(F.lit("all")).alias("grp"),
+            .when(F.col("n_pool") >= MIN_GROUP, F.to_json(F.struct("lang"))).otherwise(F.lit(REST)).alias("grp"),
         )
     )
     keys = stage(keys, "quality-groups")
@@ -181,15 +186,16 @@ def judged_documents(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id, text, lang and source. Adds base_failed (under 20 words,
     or over 30 percent of them in repeated passages), distance and kept. NULL
-    languages and sources form groups like any other value. When a pool of small
-    groups is still below the smallest group size, only the fixed limits apply.
+    languages and sources form groups like any other value. Every document within the
+    fixed limits is compared with others, however small its group.
     """
     stats = stage(word_statistics(docs), "quality-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = stage(_with_group(stats.withColumn("base_failed", failed)).select("*", *_vector()), "quality-vectors")
-    sizes = rows.where("NOT base_failed").groupBy("grp").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
-    sound = rows.where("NOT base_failed").join(stage(sizes.select("grp"), "quality-sizes"), "grp", "left_semi")
+    sound = rows.where("NOT base_failed").select("grp", *STATISTICS)
+    if 0 < sound.where(F.col("grp") == REST).count() < MIN_GROUP:
+        sound = sound.where(F.col("grp") != REST).union(sound.withColumn("grp", F.lit(REST)))
     fit = stage(_median_fit(sound), "quality-fit")
     for _ in range(STEPS):
         fit = stage(_concentrate(sound, fit), "quality-fit")

@@ -31,6 +31,24 @@ def test_quality_counts(spark):
         assert row["n_dup_lines"] == 1 and row["n_repeat_words"] == brute_repeats(words)
 
 
+def test_every_sound_document_is_compared(spark):
+    # Made-up texts: ordinary ones, ones too short to pass, and ones full of symbols.
+    rng = random.Random(4)
+
+    def text(end=""):
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) + end for _ in range(60))
+
+    groups = {("en", "big"): (450, 0), ("en", "mostly short"): (120, 400), ("fr", "small"): (30, 0)}
+    rows = [(*key, kind, body) for key, (good, short) in groups.items() for kind, body in [
+        *(("good", text()) for _ in range(good)), *(("short", "too short") for _ in range(short)), ("junk", text("#$%&"))]]
+    docs = spark.createDataFrame([(i, r[3], *r[:2]) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    for judged in (docs, docs.where("lang = 'fr'")):
+        found = quality.judged_documents(judged).collect()
+        assert len(found) == judged.count()
+        for row in found:
+            assert row["kept"] == (rows[row["doc_id"]][2] == "good"), row
+
+
 def test_language_is_learned_and_predicted(spark, no_docs, odd_docs):
     # Made-up languages with different syllables.
     rng = random.Random(2)
