@@ -8,7 +8,7 @@ the surviving groups travel to the text as a set of at most ``SLOTS`` numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refresco.llm.tables import fold_ascii, read, stage
@@ -20,6 +20,10 @@ PREFIX_CHARS = 64
 SLOTS = 1 << 17
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(fold_ascii(text), 256)
+
+
 def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its group of equal texts.
 
@@ -44,7 +48,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     marked = rows.withColumn("slot", slot).join(
         F.broadcast(survivors.withColumn("in_company", F.lit(True))), "slot", "left"
     )
-    digest = F.sha2(fold_ascii(F.col("body")), 256)
+    digest = _digest(F.col("body"))
     hashed = stage(
         marked.select(
             "doc_id", "n_bytes", "prefix", F.col("in_company").isNotNull().alias("in_company"),
@@ -72,15 +76,17 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were.
 
-    Rows that repeat both id and text have nothing to tell them apart but their
-    other columns: of fully equal ones, one stays.
+    Rows are told apart by id and text, so one that shares its id with a copy stays.
     """
     groups = stage(exact_duplicates(docs), "dedup-groups")
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("keep_id"))
-    gone = dropped.where("NOT dropped_id <=> keep_id").select("dropped_id").distinct()
-    left = docs.join(gone, docs["doc_id"].eqNullSafe(gone["dropped_id"]), "left_anti")
-    repeated = not dropped.where("dropped_id <=> keep_id").isEmpty()
-    return left.dropDuplicates() if repeated else left
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"), "keep_id", "text_sha256")
+    gone = dropped.where("NOT dropped_id <=> keep_id").select("dropped_id", "text_sha256").distinct()
+    digest = _digest(F.coalesce(docs["text"], F.lit("")))
+    left = docs.join(
+        gone, docs["doc_id"].eqNullSafe(gone["dropped_id"]) & (digest == gone["text_sha256"]), "left_anti")
+    if dropped.where("dropped_id <=> keep_id").isEmpty():
+        return left
+    return left.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,9 +89,9 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sketches.append(_sketch(s))
                 sets.append(_pack(s))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+            [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
              pa.array(sketches, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-            names=["doc_id", "n_shingles", "node", "sketch", "shingles"],
+            names=["doc_id", "text_hash", "n_shingles", "node", "sketch", "shingles"],
         )
 
 
@@ -259,6 +259,10 @@ def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
     return owners
 
 
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its group of similar texts.
 
@@ -268,9 +272,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     has none and is linked with nothing. A NULL doc_id never names a group unless the
     group has no other.
     """
+    return _grouped_texts(docs).drop("text_hash")
+
+
+def _grouped_texts(docs: DataFrame) -> DataFrame:
+    """``similar_documents`` with a hash of each row's text."""
     sets = stage(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_set_batches, "doc_id long, n_shingles long, node long, sketch array<long>, shingles binary"),
+        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash(F.col("text")).alias("text_hash"))
+        .mapInArrow(_set_batches, "doc_id long, text_hash long, n_shingles long, node long, sketch array<long>, shingles binary"),
         "near-sets",
     )
     context = docs.sparkSession.sparkContext
@@ -294,15 +303,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = first.join(owners, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = stage(named.join(names, "component").select("node", "component_id"), "near-groups")
-    return sets.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_similar_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of similar texts, all columns as they were."""
-    groups = stage(similar_documents(docs), "near-decisions")
-    gone = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["dropped_id"], "left_anti")
+    """``docs`` with one document of each group of similar texts, all columns as they were.
+
+    Rows are told apart by id and text, so one that shares its id with a near copy
+    stays. Of a group's rows, all that have its smallest id stay.
+    """
+    groups = stage(_grouped_texts(docs), "near-decisions")
+    gone = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_id"), "text_hash").distinct()
+    return docs.join(
+        gone, (docs["doc_id"] == gone["dropped_id"]) & (_text_hash(docs["text"]) == gone["text_hash"]), "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,16 @@ def test_exact_duplicates_of_odd_rows(odd_docs):
     assert drop_exact_duplicates(odd_docs).count() == len(groups)
 
 
+def test_texts_that_share_an_id_with_a_copy_stay(spark):
+    a, b = ("".join(f"{k}{i} " for i in range(30)) for k in "ab")
+    docs = spark.createDataFrame([(5, a), (5, b), (9, a), (9, a.upper())], "doc_id long, text string")
+    exact = [(r["doc_id"], fold(r["text"])) for r in drop_exact_duplicates(docs).collect()]
+    assert sorted(exact) == [(5, b), (9, a)]
+    near = [(r["doc_id"], r["text"]) for r in drop_similar_documents(docs.where("doc_id = 9").union(
+        spark.createDataFrame([(9, b), (2, a)], docs.schema))).collect()]
+    assert sorted(near) == [(2, a), (9, b)]
+
+
 def test_empty_tables(no_docs):
     assert exact_duplicates(no_docs).count() == 0
     assert similar_documents(no_docs).count() == 0
