@@ -133,10 +133,22 @@ def _frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _short_lists(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of the inverted lists that are merged: each set's rarest n - T + 1 shingles."""
+    """Rows of the inverted lists that are merged: each set's rarest n - T + 1 shingles.
+
+    A task lists equal sets once, so a text with many copies doesn't lengthen its lists
+    by more than one row per task.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, frequency = frequent.value
+        listed = set()
         for batch in small_batches(batches):
+            new = []
+            for node in batch["node"].to_pylist():
+                new.append(node not in listed)
+                listed.add(node)
+            batch = batch.filter(pa.array(new, pa.bool_()))
+            if not batch.num_rows:
+                continue
             values, bounds = _unpack(batch["shingles"])
             weight = np.zeros(len(values), np.int64)
             if len(known):
@@ -288,8 +300,8 @@ def _grouped_texts(docs: DataFrame) -> DataFrame:
         sets.where("node IS NOT NULL").select("node", "shingles")
         .mapInArrow(_short_lists(frequent), "shingle long, node long, size int, hot boolean")
     )
-    # Lists of hot shingles need no counting; the others are short, so that no list can
-    # fill a partition.
+    # Lists of hot shingles need no counting; the others hold few different sets, each at
+    # most once per task, so that no list can fill a partition.
     rare = rows.where("NOT hot").withColumns({
         "low": F.min("node").over(Window.partitionBy("shingle")),
         "high": F.max("node").over(Window.partitionBy("shingle")),

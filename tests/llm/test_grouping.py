@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from refresco.llm.components import connected_components
 from refresco.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from refresco.llm.near_dedup import drop_similar_documents, similar_documents
+from refresco.llm.near_dedup import _set_batches, _short_lists, drop_similar_documents, similar_documents
 from tests.llm.conftest import TEXTS
 
 
@@ -73,6 +77,15 @@ def test_similar_documents_match_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_groups(texts)
 
 
+def test_copies_are_listed_once():
+    text = " ".join(f"copied{i}" for i in range(30))
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "text": [text] * 50, "text_hash": [0] * 50})
+    none = SimpleNamespace(value=(np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    sets = list(_set_batches(iter([docs])))
+    rows = pa.Table.from_batches(_short_lists(none)(iter(sets + sets)))
+    assert len(rows) == len(set(rows["shingle"].to_pylist())) == 26 - 21 + 1
+
+
 def test_similar_odd_rows(odd_docs):
     rows = similar_documents(odd_docs).collect()
     found = {r["doc_id"]: r["component_id"] for r in rows}
