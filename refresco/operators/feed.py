@@ -8,11 +8,11 @@ holds a large share of the lines is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refresco import schemas
-from refresco.operators.cleanse import VALIDATED_LINES_SQL, Cleansed
+from refresco.operators.cleanse import CLEANSE_LOADED_OPERATIONS_SQL, VALIDATED_LINES_SQL, Cleansed
 
 CHANGE_COLUMNS = ["id_departamento", "id_municipio", "id_producto", "fecha", "cantidad", "estado"]
 
@@ -92,6 +92,26 @@ def etl_reconciliation(raw: DataFrame, cleansed: Cleansed) -> DataFrame:
     )
 
 
+def file_number(archivo: Column) -> Column:
+    """The digits after ``ventas_distribuidora_`` in a file's name, NULL without any."""
+    return F.regexp_extract(archivo, "ventas_distribuidora_([0-9]+)", 1).try_cast("bigint")
+
+
+def sales_by_distributor(raw: DataFrame, cleansed: Cleansed, files: DataFrame) -> DataFrame:
+    """Per distributor: lines received, clean lines and their units.
+
+    Lines are counted per file first, then a file's distributor is looked up in the
+    register ``files``. All files without a distributor are one row.
+    """
+    lines = raw.groupBy("archivo").agg(F.count("*").alias("lineas"))
+    clean = cleansed.clean_with_origin.groupBy("archivo").agg(
+        F.count("*").alias("limpias"), F.sum("cantidad").alias("unidades"))
+    per_file = lines.join(clean, "archivo", "left").withColumn("id_archivo", file_number(F.col("archivo")))
+    return per_file.join(files, "id_archivo", "left").groupBy("id_distribuidora").agg(
+        F.sum("lineas").alias("lineas"), F.coalesce(F.sum("limpias"), F.lit(0)).alias("limpias"),
+        F.sum("unidades").alias("unidades"))
+
+
 def reject_reason_summary(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reject_reason").agg(
         F.count(F.lit(1)).alias("lineas"), F.countDistinct("archivo").alias("archivos")
@@ -164,6 +184,17 @@ SELECT l.archivo, l.lineas,
 FROM l LEFT JOIN kf k USING (archivo)"""
 )
 
+SALES_BY_DISTRIBUTOR_SQL = _over_validated(
+    """, f AS (SELECT archivo, id_distribuidora
+          FROM (SELECT DISTINCT archivo FROM ventas_crudas) n LEFT JOIN archivos_recibidos a
+            ON a.id_archivo = try_cast(regexp_extract(n.archivo, 'ventas_distribuidora_([0-9]+)', 1) AS BIGINT)),
+l AS (SELECT id_distribuidora, count(*) AS lineas FROM ventas_crudas JOIN f USING (archivo) GROUP BY 1),
+c AS (SELECT id_distribuidora, count(*) AS limpias, CAST(sum(v_cantidad) AS BIGINT) AS unidades
+      FROM v JOIN f USING (archivo) WHERE reject_reason IS NULL GROUP BY 1)
+SELECT l.id_distribuidora, lineas, coalesce(limpias, 0) AS limpias, unidades
+FROM l LEFT JOIN c ON c.id_distribuidora IS NOT DISTINCT FROM l.id_distribuidora"""
+)
+
 REJECT_REASON_SUMMARY_SQL = _over_validated(
     """SELECT reject_reason, count(*) AS lineas, count(DISTINCT archivo) AS archivos
 FROM v WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""
@@ -203,6 +234,15 @@ UNION ALL
 SELECT id_registro, id_departamento, id_municipio, id_producto, fecha, cantidad, estado FROM nv"""
 )
 
+# The sales after the merge, cleansed and with their region.
+FULL_RUN_SQL = f"""
+WITH merged AS ({UPSERT_OPERATIONS_SQL}),
+clean AS ({CLEANSE_LOADED_OPERATIONS_SQL.replace("FROM operaciones", "FROM merged")})
+SELECT clean.*, d.id_region
+FROM clean LEFT JOIN (SELECT id_departamento, min(id_region) AS id_region
+                      FROM departamentos GROUP BY id_departamento) d USING (id_departamento)
+"""
+
 ETL_WITH_REGION_SQL = _over_validated(
     """SELECT v_id_registro AS id_registro, v_id_departamento AS id_departamento,
        v_id_municipio AS id_municipio, v_id_producto AS id_producto, v_fecha AS fecha,

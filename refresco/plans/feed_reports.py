@@ -78,6 +78,11 @@ def etl_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return feed.etl_reconciliation(raw, cleanse_lines(raw, read_dimensions(spark, folder)))
 
 
+def sales_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.sales_by_distributor(
+        _raw(spark, folder), cleansed_feed(spark, folder), read_table(spark, folder, "archivos_recibidos"))
+
+
 def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feed.reject_reason_summary(cleansed_feed(spark, folder).rejected)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refresco.operators import approx, forecast, price_history, quality, region, reports, view
+from refresco.operators import approx, dictionary, forecast, price_history, quality, region, reports, view
 from refresco.operators.positions import with_positions
 from refresco.sources.tables import read_dimensions, read_table
 
@@ -208,3 +208,8 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast error per department and product on the last four complete weeks."""
     return forecast.forecast_backtest(_rows(spark, folder))
+
+
+def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the database's tables with its type, fill and range."""
+    return dictionary.data_dictionary({name: read_table(spark, folder, name) for name in dictionary.TABLES})

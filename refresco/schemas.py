@@ -75,6 +75,13 @@ HISTORIAL_PRECIOS = T.StructType(
     ]
 )
 
+ARCHIVOS_RECIBIDOS = T.StructType(
+    [
+        T.StructField("id_archivo", T.LongType()),
+        T.StructField("id_distribuidora", T.LongType()),
+    ]
+)
+
 GEOGRAFIA_LINEAS = T.StructType(
     [
         T.StructField("num_linea", T.LongType()),
@@ -109,6 +116,9 @@ REJECTED_LINES = T.StructType(
     VENTAS_CRUDAS.fields + [T.StructField("reject_reason", T.StringType())]
 )
 
+# Lines read from files have no arrival time.
+REJECTED_FILE_LINES = T.StructType([f for f in REJECTED_LINES.fields if f.name != "recibido_en"])
+
 SALES_FILE_LINES = T.StructType(
     [T.StructField("archivo", T.StringType()), T.StructField("num_linea", T.LongType())]
     + [T.StructField(name, T.StringType()) for name in SALE_FIELDS]
@@ -136,6 +146,7 @@ TABLES = {
     "productos": PRODUCTOS,
     "historial_precios": HISTORIAL_PRECIOS,
     "geografia_lineas": GEOGRAFIA_LINEAS,
+    "archivos_recibidos": ARCHIVOS_RECIBIDOS,
     "ventas_crudas": VENTAS_CRUDAS,
 }
 

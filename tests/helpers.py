@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "regiones", "departamentos", "municipios", "productos",
     "geografia_lineas", "historial_precios", "operaciones", "ventas_crudas",
+    "archivos_recibidos",
 ]
 
 
