@@ -5,9 +5,7 @@ folder. Four jobs read it as a stream:
 
 * :func:`ingest_raw_feed` lands every line once, dropping redelivered copies
   by ``(archivo, num_linea)`` with Spark's streaming deduplication, into a
-  Parquet file sink whose commit log makes the output exactly-once. Given a
-  redelivery bound, the deduplication state of a line is dropped once the
-  arrival-time watermark passes it, so the state stays bounded.
+  Parquet file sink whose commit log makes the output exactly-once.
 * :func:`stream_etl_with_region`, :func:`stream_daily_sales` and
   :func:`stream_rejects_by_hour` share one stateful step: copies of a
   normalized line are folded by a streaming aggregation keyed by the seven
@@ -19,6 +17,11 @@ folder. Four jobs read it as a stream:
   dynamic partition overwrite, so a replayed batch replaces its earlier
   attempt instead of adding to it.
 
+Files may come out of order: a copy that was received earlier can arrive later.
+It changes where and when a rejected line was first received, so the outputs that
+show this are logs. A batch adds an entry for each line whose first copy it has
+changed, and readers take the earliest entry of each line.
+
 All progress lives in the checkpoint folder the caller names; stopping and
 restarting a job resumes from its last committed batch. For a large feed call
 :func:`use_rocksdb_state` and pick the shuffle partition count before the
@@ -106,21 +109,24 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def first_copies_stream(lines: DataFrame) -> DataFrame:
-    """Streaming fold of normalized copies; rows flagged ``_nueva`` are first seen now."""
+    """Streaming fold of normalized copies: the first one received, with the batch that
+    brought it, and the first and last batch that brought any."""
     # current_timestamp() is the micro-batch's timestamp, the same on a replay.
     seen = normalize_lines(lines).withColumn("_visto", F.current_timestamp())
     folded = seen.groupBy(*schemas.SALE_FIELDS).agg(
-        F.min(F.struct("recibido_en", "archivo", "num_linea")).alias("_primera"),
+        F.min(F.struct("recibido_en", "archivo", "num_linea", "_visto")).alias("_primera"),
         F.min("_visto").alias("_desde"),
         F.max("_visto").alias("_hasta"),
     )
     return folded
 
 
-def _new_lines(batch: DataFrame) -> DataFrame:
-    fresh = batch.where(F.col("_desde") == F.col("_hasta"))
-    return fresh.select(
-        "_primera.archivo", "_primera.num_linea", "_primera.recibido_en", *schemas.SALE_FIELDS
+def _changed_lines(batch: DataFrame) -> DataFrame:
+    """The lines whose first copy came with this batch; ``nueva``: no copy came before."""
+    changed = batch.where(F.col("_primera._visto") == F.col("_hasta"))
+    return changed.select(
+        "_primera.archivo", "_primera.num_linea", "_primera.recibido_en", *schemas.SALE_FIELDS,
+        (F.col("_desde") == F.col("_hasta")).alias("nueva"),
     )
 
 
@@ -154,14 +160,14 @@ def _batch_writer(
     prepared += [lookup] if lookup is not None else []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        validated = validate(_new_lines(batch), dims, keys).persist()
+        validated = validate(_changed_lines(batch), dims, keys).persist()
         try:
-            cleansed = Cleansed(validated)
+            cleansed, rejected = Cleansed(validated.where("nueva")), Cleansed(validated).rejected
             if targets.clean:
                 clean = add_region_id(cleansed.clean, dims.departamentos, lookup)
                 _write_batch(clean, targets.clean, batch_id, "id_region")
             if targets.rejects:
-                _write_batch(cleansed.rejected, targets.rejects, batch_id)
+                _write_batch(rejected, targets.rejects, batch_id)
             if targets.daily:
                 daily = cleansed.clean.groupBy("fecha", "id_departamento").agg(
                     F.count(F.lit(1)).alias("lineas"),
@@ -169,11 +175,8 @@ def _batch_writer(
                 )
                 _write_batch(daily, targets.daily, batch_id)
             if targets.rejects_by_hour:
-                hourly = cleansed.rejected.groupBy(
-                    F.date_trunc("hour", "recibido_en").cast(T.TimestampNTZType()).alias("hora"),
-                    "reject_reason",
-                ).agg(F.count(F.lit(1)).alias("lineas"))
-                _write_batch(hourly, targets.rejects_by_hour, batch_id)
+                line = [F.xxhash64(F.lit(seed), *schemas.SALE_FIELDS).alias(f"linea_{seed}") for seed in (1, 2)]
+                _write_batch(rejected.select(*line, "recibido_en", "reject_reason"), targets.rejects_by_hour, batch_id)
         finally:
             validated.unpersist()
 
@@ -235,10 +238,14 @@ def read_stream_clean(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_stream_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """Each rejected line once, with the copy of it that was received first."""
     schema = T.StructType(
         schemas.REJECTED_LINES.fields + [T.StructField(BATCH_COLUMN, T.LongType())]
     )
-    return spark.read.schema(schema).parquet(rejects).select(*schemas.REJECTED_LINES.fieldNames())
+    line = [*schemas.SALE_FIELDS, "reject_reason"]
+    first = F.min(F.struct("recibido_en", "archivo", "num_linea")).alias("primera")
+    return spark.read.schema(schema).parquet(rejects).groupBy(*line).agg(first).select("primera.*", *line).select(
+        *schemas.REJECTED_LINES.fieldNames())
 
 
 def stream_daily_sales(
@@ -274,23 +281,15 @@ def read_daily_sales(spark: SparkSession, daily: str) -> DataFrame:
 def stream_rejects_by_hour(
     spark: SparkSession, source: str, dims: Dimensions, hourly: str, checkpoint: str, **options
 ) -> StreamingQuery:
-    """Per batch, rejected new lines counted by arrival hour and reason."""
+    """Per batch, the arrival and reason of each rejected line that it adds or corrects."""
     targets = StreamTargets(checkpoint=checkpoint, rejects_by_hour=hourly)
     return run_cleansed_feed_stream(spark, source, dims, targets, **options)
 
 
 def read_rejects_by_hour(spark: SparkSession, hourly: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("hora", T.TimestampNTZType()),
-            T.StructField("reject_reason", T.StringType()),
-            T.StructField("lineas", T.LongType()),
-            T.StructField(BATCH_COLUMN, T.LongType()),
-        ]
-    )
-    return (
-        spark.read.schema(schema)
-        .parquet(hourly)
-        .groupBy("hora", "reject_reason")
-        .agg(F.sum("lineas").cast("bigint").alias("lineas"))
-    )
+    """Rejected lines by the hour of their first copy and by reason."""
+    schema = f"linea_1 long, linea_2 long, recibido_en timestamp_ntz, reject_reason string, {BATCH_COLUMN} long"
+    lines = spark.read.schema(schema).parquet(hourly).groupBy("linea_1", "linea_2", "reject_reason").agg(
+        F.min("recibido_en").alias("recibido_en"))
+    hour = F.date_trunc("hour", "recibido_en").cast(T.TimestampNTZType()).alias("hora")
+    return lines.groupBy(hour, "reject_reason").agg(F.count("*").alias("lineas"))

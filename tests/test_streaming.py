@@ -97,3 +97,35 @@ def test_stream_etl_on_rocksdb_state(spark, data_dir, scratch_dir):
     rejects = feed.read_stream_rejects(spark, targets.rejects)
     expected = cleanse_lines(raw, dims).rejected
     assert rejects.exceptAll(expected).count() == 0 and expected.exceptAll(rejects).count() == 0
+
+
+def test_an_earlier_copy_that_arrives_later_corrects_the_outputs(spark, data_dir, scratch_dir):
+    # Files come in reverse order of arrival, cut so that copies are in different ones.
+    folder = f"{data_dir}/odd"
+    raw, dims = read_table(spark, folder, "ventas_crudas"), read_dimensions(spark, folder)
+    # Made up for the test: a rejected line whose first copy comes last.
+    late = [("z.csv", 2, dt.datetime(2024, 5, 1, 9, 30)), ("b.csv", 7, dt.datetime(2024, 5, 1, 7, 30)), ("a.csv", 9, dt.datetime(2024, 5, 1, 7, 30))]
+    lines = spark.createDataFrame([(*origin, "x", "5", "5001", "1001", "2024-05-01", "1", "ENTREGADO") for origin in late], raw.schema)
+    cut = raw.select(F.percentile_approx("recibido_en", F.array(F.lit(0.3), F.lit(0.7)))).first()[0]
+    parts = [
+        raw.where(F.col("recibido_en") > cut[1]).union(lines.where("archivo = 'z.csv'")),
+        raw.where((F.col("recibido_en") > cut[0]) & (F.col("recibido_en") <= cut[1])).union(lines.where("archivo = 'b.csv'")),
+        raw.where(F.col("recibido_en") <= cut[0]).union(lines.where("archivo = 'a.csv'")),
+    ]
+    targets = feed.StreamTargets(**{name: os.path.join(scratch_dir, name) for name in (
+        "checkpoint", "clean", "rejects", "daily", "rejects_by_hour")})
+    for part in parts:
+        part.write.mode("append").parquet(f"{scratch_dir}/source")
+        feed.run_cleansed_feed_stream(spark, f"{scratch_dir}/source", dims, targets)
+    batch = cleanse_lines(raw.union(lines), dims)
+    hour = F.date_trunc("hour", "recibido_en").cast("timestamp_ntz").alias("hora")
+    pairs = {
+        "clean": (feed.read_stream_clean(spark, targets.clean), add_region_id(batch.clean, dims.departamentos)),
+        "rejects": (feed.read_stream_rejects(spark, targets.rejects), batch.rejected),
+        "hours": (feed.read_rejects_by_hour(spark, targets.rejects_by_hour),
+                  batch.rejected.groupBy(hour, "reject_reason").agg(F.count("*").alias("lineas"))),
+        "days": (feed.read_daily_sales(spark, targets.daily), batch.clean.groupBy("fecha", "id_departamento").agg(
+            F.count("*").alias("lineas"), F.sum("cantidad").alias("unidades"))),
+    }
+    for name, (found, expected) in pairs.items():
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0, name
