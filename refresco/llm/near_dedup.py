@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from refresco.llm.components import connected_components
-from refresco.llm.tables import broadcast_up_to, read, stage
+from refresco.llm.tables import broadcast_up_to, discard, read, stage
 from refresco.llm.wordhash import mix, shingle_sets, small_batches, words
 
 SHINGLE_WORDS = 5
@@ -51,7 +51,7 @@ HOT = 1_000
 # Passes in which two members stand for each list.
 FIRST_PASSES = 3
 # 64-bit numbers in a sketch, and in its folded form.
-SKETCH, FOLDED = 64, 8
+SKETCH, FOLDED = 64, 16
 NODE_BROADCAST_ROWS = 1_000_000
 
 
@@ -99,9 +99,11 @@ def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Shingles that several different sets of a task share, with their number."""
     def counted() -> pa.RecordBatch:
         _, first = np.unique(np.concatenate(nodes), return_index=True)
-        values, count = np.unique(np.concatenate([sets[i] for i in first]), return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values[count > 1]), pa.array(count[count > 1])], names=["shingle", "n"])
+        # Few shingles are repeated, so only those are counted after the sort.
+        values = np.concatenate([sets[i] for i in first])
+        values.sort()
+        values, more = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(more + 1)], names=["shingle", "n"])
 
     nodes, sets, held = [], [], 0
     for batch in small_batches(batches):
@@ -182,17 +184,28 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked))
 
 
-def _may_link(a: str, b: str) -> Column:
-    """False for two rows (struct columns with size and sketch) whose sets can't be similar."""
-    size = F.col(f"{a}.size") + F.col(f"{b}.size")
+def _near_in_size(a: str, b: str) -> Column:
+    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
-    def similar(differing: Column) -> Column:
-        return (100 + PERCENT) * differing <= (100 - PERCENT) * size
 
-    # The folded sketch is quick to compare and rules out most pairs alone.
-    folded = [F.bit_count(F.col(f"{a}.folded")[i].bitwiseXOR(F.col(f"{b}.folded")[i])) for i in range(FOLDED)]
-    bits = F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return similar(sum(folded, F.lit(0))) & similar(F.aggregate(bits, F.lit(0), lambda total, n: total + n))
+def _may_link(a: str, b: str, sketch: str) -> Column:
+    """False for two rows (struct columns with size and ``sketch``) whose sets can't be similar."""
+    if sketch == "folded":
+        bits = [F.bit_count(F.col(f"{a}.folded")[i].bitwiseXOR(F.col(f"{b}.folded")[i])) for i in range(FOLDED)]
+        differing = sum(bits, F.lit(0))
+    else:
+        counts = F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        differing = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame, kinds: tuple[str, ...] = ("folded", "sketch")) -> DataFrame:
+    """The pairs that their sketches don't rule out. The folded ones are a quarter as long
+    and go first, as they rule out most pairs alone."""
+    for kind in kinds:
+        x, y = (sketches.select(F.col("node").alias(n), F.struct("size", kind).alias(f"of_{n}")) for n in "ab")
+        pairs = pairs.join(x, "a").join(y, "b").where(_may_link("of_a", "of_b", kind)).select("a", "b")
+    return pairs
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,10 +229,9 @@ def _first_pairs(lists: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
     )
     pairs = lists.join(leaders, "shingle").where(
         (F.col("component") != F.col("leader.component"))
-        & (100 * F.least("size", "leader.size") >= PERCENT * F.greatest("size", "leader.size"))
+        & _near_in_size("size", "leader.size")
     ).select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-    x, y = (sketches.select(F.col("node").alias(n), F.struct("size", "sketch", "folded").alias(f"of_{n}")) for n in "ab")
-    return pairs.join(x, "a").join(y, "b").where(_may_link("of_a", "of_b")).select("a", "b")
+    return _plausible(pairs, sketches)
 
 
 def _last_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -228,13 +240,15 @@ def _last_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
         lists.groupBy("shingle", "component").agg(F.count("*").alias("n"))
         .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most")).select("shingle", "most.component")
     )
-    members = stage(lists.join(sketches.select("node", "sketch", "folded"), "node"), "near-members")
-    member = F.struct("node", "component", "size", "sketch", "folded")
+    members = lists.join(sketches.select("node", "folded"), "node")
+    member = F.struct("node", "component", "size", "folded")
     outside = members.join(largest, ["shingle", "component"], "left_anti").select("shingle", member.alias("x"))
-    return outside.join(
+    pairs = outside.join(
         members.select(F.col("shingle").alias("list"), member.alias("y")),
-        (F.col("shingle") == F.col("list")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y"),
+        (F.col("shingle") == F.col("list")) & (F.col("x.component") != F.col("y.component"))
+        & _near_in_size("x.size", "y.size") & _may_link("x", "y", "folded"),
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return _plausible(pairs, sketches, ("sketch",))
 
 
 def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
@@ -245,7 +259,7 @@ def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
         sets.where("node IS NOT NULL").groupBy("node").agg(
             F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")).withColumn("folded", F.array(*folded)),
         "near-sketches")
-    lists = lists.withColumn("component", F.col("node"))
+    held, lists = lists, lists.withColumn("component", F.col("node"))
     for turn in range(FIRST_PASSES + 1):
         # Only lists with members in several components have anything left to compare.
         # The shingles of a shared passage have lists with the same members, told by two
@@ -258,8 +272,12 @@ def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
             .select("shingle")
         )
         lists = stage(lists.join(open_lists, "shingle"), "near-lists")
+        discard(held)
+        held = lists
         pairs = _first_pairs(lists, sketches, turn) if turn < FIRST_PASSES else _last_pairs(lists, sketches)
-        links = stage(_links(stage(pairs, "near-pairs"), sets), "near-links")
+        pairs = stage(pairs, "near-pairs")
+        links = stage(_links(pairs, sets), "near-links")
+        discard(pairs)
         low = owners.select(F.col("node").alias("a"), F.col("component").alias("ca"))
         high = owners.select(F.col("node").alias("b"), F.col("component").alias("cb"))
         merged = connected_components(
@@ -268,6 +286,7 @@ def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
         renamed = F.coalesce("merged", "component").alias("component")
         owners = stage(owners.join(merged, "component", "left").select("node", renamed), "near-components")
         lists = lists.drop("component").join(owners, "node")
+    discard(held, sketches)
     return owners
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from refresco.llm.tables import read, stage
+from refresco.llm.tables import read, stage, without_ids
 from refresco.llm.wordhash import utf8, windows, words
 
 MIN_WORDS = 20
@@ -212,8 +212,7 @@ def keep_sound_documents(docs: DataFrame) -> DataFrame:
 
     Where an id is repeated, its rows stay if one of them passes.
     """
-    passed = judged_documents(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(passed, docs["doc_id"].eqNullSafe(passed["kept_id"]), "left_semi")
+    return without_ids(docs, judged_documents(docs), F.col("kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refresco.session import new_work_dir
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written, Spark removes the shuffle files of its query when that ends,
+# not at the next collection, and hands Python at most a few megabytes at a time.
+WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -19,15 +25,19 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove a query's shuffle files when it ends, not at the next collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -37,9 +47,31 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     files survive the loss of an executor.
     """
     path = new_work_dir(df.sparkSession, label)
-    with _shuffle_cleanup(df.sparkSession):
+    with _settings(df.sparkSession, WRITING):
         df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _paths[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove tables that ``stage`` wrote and that nothing will read any more."""
+    for df in staged:
+        jvm, path = df.sparkSession._jvm, _paths.pop(df)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def without_ids(docs: DataFrame, judged: DataFrame, stays: Column) -> DataFrame:
+    """``docs`` without the rows whose doc_id has rows in ``judged`` but none that ``stays``.
+
+    The ids that go are written first: while they are few, Spark sends them to the
+    documents, whose texts then don't move.
+    """
+    gone = stage(
+        judged.groupBy(F.col("doc_id").alias("gone_id")).agg(F.max(stays).alias("stays")).where("NOT stays").select("gone_id"),
+        "gone-ids")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
 
 
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:

@@ -2,21 +2,23 @@
 
 A word is a maximal run of characters other than the six ASCII white-space
 characters (space, tab, line feed, vertical tab, form feed, carriage return).
-Texts are read straight from Arrow's UTF-8 buffers, a few megabytes at a time, so
+Texts are read straight from Arrow's UTF-8 buffers, a slice at a time, so
 no Python object is made per word and the memory of a task stays bounded by one
 slice (or by one text, where a single text is longer than a slice).
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -72,10 +74,23 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, to bound what is derived from one."""
+    """The same rows in batches of at most ``rows``, to bound what is derived from one.
+
+    After the last one, the process gives the memory that it has freed back to the
+    system: it may stay idle beside other tasks for long.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    batch = None
+    give_memory_back()
+
+
+def give_memory_back() -> None:
+    """Return freed memory to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
