@@ -3,12 +3,13 @@
 A naive Bayes classifier, learned from a labelled table, gives every document its
 probability of belonging to each domain. Nonnegative rates (how often a document is
 used) are then fitted by projected-gradient least squares, so that the expected tokens
-of every domain match its target. Each step needs one total per domain over all
-documents; the update of a document's rate is a column expression.
+of every domain match its target. Each step needs a few totals over all documents; the
+update of a document's rate is a column expression.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refresco.llm.tables import read, sampled, stage
+from refresco.llm.tables import read, sampled, stage, without_ids
 from refresco.llm.wordhash import words
 
 # Share of the tokens that each domain should have.
@@ -32,7 +33,11 @@ SMOOTHING = 0.5
 EVIDENCE_WORDS = 200
 STEPS = 30
 TOLERANCE = 1e-4
-# A rate this close to a whole number is taken as that number.
+# The fit ends when a step takes away less than this share of the squared error.
+GAIN = 1e-3
+# A domain off by more than this share of all targets is reported.
+MISSED = 1e-2
+# A rate this close to a whole number of uses, one at least, is taken as that number.
 WHOLE = 0.05
 
 
@@ -100,18 +105,44 @@ def _fit_rates(members: DataFrame, weights: list[float], anchor: int, most: floa
 
         return F.aggregate(F.array(*[F.array(*map(F.lit, s)) for s in steps]), F.lit(1.0), moved)
 
+    share = [F.col("membership")[k] for k in domains]
+
     def totals(rate: Column) -> np.ndarray:
-        row = members.agg(*[F.sum(rate * F.col("n_words") * F.col("membership")[k]) for k in domains]).first()
+        row = members.agg(*[F.sum(rate * F.col("n_words") * m) for m in share]).first()
         return np.array([x or 0.0 for x in row])
 
+    def response(rate: Column, excess: np.ndarray) -> np.ndarray:
+        """How the totals follow a step, over the documents whose bounds let them move."""
+        down = sum((m * float(x) for m, x in zip(share, excess, strict=True)), F.lit(0.0))
+        free = (rate > 0) | (down < 0)
+        if most is not None:
+            free &= (rate < most) | (down > 0)
+        row = members.where(free).agg(*[F.sum(F.col("n_words") * a * b) for a in share for b in share]).first()
+        return np.array([x or 0.0 for x in row]).reshape(len(share), -1)
+
+    def error(reached: np.ndarray) -> float:
+        return float(np.sum((reached - target) ** 2 / np.maximum(size, 1)))
+
     steps: list[list[float]] = []
     now = size = totals(rate_after(steps))
     target = np.array(weights) * size[anchor] / weights[anchor]
     while np.abs(now - target).max() > TOLERANCE * max(target.sum(), 1) and len(steps) < STEPS:
-        # Scaled by each domain's size, the problem is close to a unit matrix and a
-        # full step is safe.
-        steps.append(((now - target) / np.maximum(size, 1)).tolist())
-        now = totals(rate_after(steps))
+        # Scaled by each domain's size, a full gradient step is safe. Scaled by how the
+        # totals respond, domains that share documents included, it is exact unless a
+        # document meets a bound; it is taken where it brings the totals closer.
+        excess = now - target
+        plain = excess / np.maximum(size, 1)
+        exact = np.linalg.lstsq(response(rate_after(steps), plain), excess, rcond=1e-9)[0]
+        for step in (exact, plain):
+            after = totals(rate_after([*steps, step.tolist()]))
+            if error(after) < (1 - GAIN) * error(now):
+                break
+        else:
+            break
+        steps.append(step.tolist())
+        now = after
+    if np.abs(now - target).max() > MISSED * max(target.sum(), 1):
+        logging.getLogger(__name__).warning("targets of %s words can't all be met; the rates give %s", target.round(), now.round())
     return rate_after(steps)
 
 
@@ -141,7 +172,7 @@ def mix_to_targets(
     members = stage(rows.mapInArrow(_classify(model), "doc_id long, n_words long, membership array<double>"), "mixing-members")
     rate = _fit_rates(members, list(targets.values()), domains.index(anchor), most)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
-    near = F.abs(F.col("rate") - F.round("rate")) <= WHOLE
+    near = (F.abs(F.col("rate") - F.round("rate")) <= WHOLE) & (F.round("rate") >= 1)
     return members.withColumn("rate", rate).withColumn(
         "copies", F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int"))
 
@@ -158,8 +189,7 @@ def use_in_proportion(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Where an id is repeated, its rows stay if one of them is used.
     """
     used = mix_to_targets(docs, label_domains(labels), TARGETS, ANCHOR, most=1.0)
-    kept = used.where("copies > 0").select(F.col("doc_id").alias("used_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["used_id"]), "left_semi")
+    return without_ids(docs, used, F.col("copies") > 0)
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,7 +150,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids`` are unsigned 32-bit
     integers, little-endian, with the end id.
     """
-    files = manifest.select("file", "start").repartition("file")
+    # So many partitions by number, as Spark would merge them by the size of the names.
+    files = manifest.select("file", "start").repartitionByRange(max(1, manifest.count()), "file")
     return files.mapInArrow(_read_files(folder), "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -23,15 +23,15 @@ class Encoder(dict):
     """Maps words to their ids as little-endian unsigned 32-bit integers.
 
     Texts are cut where the tokenizer's own split rule never joins characters, so
-    that the ids of the parts, put together, are the ids of the text. Strings of
-    special tokens in a text are ordinary text. A tokenizer whose rule isn't known
-    here encodes whole texts.
+    that the ids of the parts, put together, are the ids of the text. A text that
+    holds a special token's string, or any text of a tokenizer whose rule isn't known
+    here, is encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         self._tokenizer = tokenizers.Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         split = rules.get("pre_tokenizer") or {}
@@ -46,7 +46,8 @@ class Encoder(dict):
         if len(self) >= CACHE_WORDS:
             self.clear()
         word = piece[1:-1] if piece[:1] == " " else piece[:-1]
-        if piece[-1:] in {".", ","} and word.isalpha():
+        # Some letters get a mark of their own in lower case, which splits like a sign.
+        if piece[-1:] in {".", ","} and word.isalpha() and word.lower().isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
         elif self._folds_case and piece.isascii() and not piece.islower() and piece.isalpha():
             ids = self[piece.lower()]
@@ -63,6 +64,8 @@ class Encoder(dict):
         """All ids of ``text``; a null text has none."""
         if not text:
             return b""
+        if any(token in text for token in self._special):
+            return self.plain(text)
         if self._words and not any(c in text for c in "\x1c\x1d\x1e\x1f"):  # blanks to Python alone
             return b"".join(map(self.__getitem__, self._words(text)))
         if self._spaced is None:

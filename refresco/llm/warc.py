@@ -179,7 +179,8 @@ _ROW = pa.schema([
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
     """Records of the archives named in ``files``, with their payload (revisit: NULL)."""
-    return files.select("file").repartition("file").mapInArrow(
+    # So many partitions by number, as Spark would merge them by the size of the names.
+    return files.select("file").repartitionByRange(max(1, files.count()), "file").mapInArrow(
         _read_archives(folder), "page_id long, url string, payload_bytes long, payload_digest string, "
         "record_type string, refers_to long, payload binary")
 

@@ -109,3 +109,25 @@ def test_reader_rejects_damaged_archives():
         list(warc.records(io.BytesIO(wrong)))
     with pytest.raises(EOFError):
         list(warc.records(io.BytesIO(good[:-9])))
+
+
+def test_mixing_solves_for_soft_memberships_and_small_targets(spark):
+    # Memberships are given, so the fit is compared with targets that are known to be within reach.
+    rows = [(1000, [0.55, 0.45, 0.0])] * 60 + [(1000, [0.45, 0.55, 0.0])] * 60 + [(10, [0.0, 0.02, 0.98])] * 900
+    members = spark.createDataFrame(rows, "n_words long, membership array<double>")
+    rate = mixing._fit_rates(members, [0.54, 0.45, 0.01], 0, None)
+    row = members.agg(*[F.sum(rate * F.col("n_words") * F.col("membership")[k]) for k in range(3)], F.min(rate)).first()
+    size = 60 * 1000.0
+    assert row[0] == pytest.approx(size, rel=1e-3)
+    assert row[1] == pytest.approx(size * 45 / 54, rel=1e-2) and row[2] == pytest.approx(size / 54, rel=1e-2)
+    assert row[3] >= 0
+
+
+def test_a_small_target_keeps_its_share_of_documents(spark):
+    docs = [(i, ("alpha beta gamma " if i < 1000 else "rho sigma tau ") * 20) for i in range(2000)]
+    labels = [(i, "many" if i < 1000 else "few") for i in range(0, 2000, 4)]
+    mixed = mixing.mix_to_targets(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, domain string"),
+        {"many": 0.98, "few": 0.02}, "many")
+    used = {r["few"]: r["n"] for r in mixed.groupBy((F.col("doc_id") >= 1000).alias("few")).agg(F.sum("copies").alias("n")).collect()}
+    assert used[False] == 1000 and 8 <= used[True] <= 36

@@ -80,3 +80,10 @@ def test_plan_fills_sequences():
     plan = plan_sequences({60: 3, 40: 2, 30: 1, 10: 1}, 100)
     assert sum(n for _, n in plan) == 3
     assert sorted(x for chosen, n in plan for x in chosen * n) == [10, 30, 40, 40, 60, 60, 60]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("text", ["SANAYİ. Yİ, x", "a <|endoftext|> b<|endoftext|>", "İ.", "<|startoftext|>"])
+def test_ids_of_special_strings_and_marked_letters(name, text, tokenizer):
+    plain = tokenizers.Tokenizer.from_file(tokenizer(name))
+    assert np.frombuffer(encoder(tokenizer(name)).ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
