@@ -1,6 +1,6 @@
 """Mix documents to target weights of domains that each belongs to in part.
 
-A naive Bayes classifier, learned from a labelled table, gives every document its
+A logistic regression, learned from a labelled table, gives every document its
 probability of belonging to each domain. Nonnegative rates (how often a document is
 used) are then fitted by projected-gradient least squares, so that the expected tokens
 of every domain match its target. Each step needs a few totals over all documents; the
@@ -14,10 +14,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refresco.llm.tables import read, sampled, stage, without_ids
+from refresco.llm.tables import LOWER, UPPER, read, sampled, stage, without_ids
 from refresco.llm.wordhash import words
 
 # Share of the tokens that each domain should have.
@@ -27,10 +29,11 @@ ANCHOR = "clean"
 
 # About this many labelled documents are learned from, drawn by a hash of their id.
 TRAINING_DOCUMENTS = 24_000
-BUCKETS = 1 << 16
-SMOOTHING = 0.5
-# Words of a document depend on each other: a long text counts as this much evidence.
-EVIDENCE_WORDS = 200
+# The classifier knows at most this many words, each from at least RARE of those documents.
+VOCABULARY = 1 << 14
+RARE = 5
+PENALTY = 1e-3
+FIT_STEPS = 40
 STEPS = 30
 TOLERANCE = 1e-4
 # The fit ends when a step takes away less than this share of the squared error.
@@ -41,51 +44,60 @@ MISSED = 1e-2
 WHOLE = 0.05
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(48)).astype(np.int64)
+def _frequent_words(learned: DataFrame) -> list[str]:
+    """The words that occur in the most documents, in a fixed order; VOCABULARY bounds them."""
+    found = (learned.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+             .where(F.col("count") >= RARE).orderBy(F.desc("count"), "word").limit(VOCABULARY))
+    return [r["word"] for r in found.collect()]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
-    for batch in batches:
-        domains = batch["domain"].to_pylist()
-        for w in words(batch["text"], fold_case=True):
-            found = _buckets(w.hashes)
-            for i, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:], strict=True)):
-                count = totals.setdefault(domains[w.first + i], np.zeros(BUCKETS, np.int64))
-                np.add.at(count, found[a:b], 1)
-    for domain, count in totals.items():
-        at = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([domain] * len(at), pa.string()), pa.array(at), pa.array(count[at])], names=["domain", "word", "n"])
+def learn_domains(labelled: DataFrame, domains: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logistic regression of the domain on the words of a text, from ``text`` and ``domain``.
 
-
-def learn_domains(labelled: DataFrame, domains: list[str]) -> np.ndarray:
-    """Log-probability of each word bucket in each domain, from ``text`` and ``domain``."""
-    counts = (labelled.select("domain", "text").mapInArrow(_count_words, "domain string, word long, n long")
-              .groupBy("domain", "word").agg(F.sum("n").alias("n")).toPandas())
-    table = np.full((BUCKETS, len(domains)), SMOOTHING)
-    np.add.at(table, (counts["word"].to_numpy(int), counts["domain"].map(domains.index).to_numpy(int)), counts["n"])
-    return np.log(table / table.sum(axis=0))
+    Returns the hashes of the words used, sorted, with a row of weights for each (a
+    column per domain), and the domains' log-odds for a text without any of them.
+    """
+    number = F.create_map(*[x for i, d in enumerate(domains) for x in (F.lit(d), F.lit(float(i)))])
+    folded = F.translate("text", UPPER, LOWER)
+    learned = labelled.select(
+        number[F.col("domain")].alias("label"),
+        F.array_remove(F.split(F.coalesce(folded, F.lit("")), r"[\x20\x09-\x0D]+"), "").alias("words"))
+    # One blank text of each domain: none is ever taken as impossible.
+    blank = labelled.sparkSession.range(len(domains)).select(
+        F.col("id").cast("double").alias("label"), F.array().cast("array<string>").alias("words"))
+    learned = stage(learned.union(blank), "mixing-words")
+    vocabulary = _frequent_words(learned)
+    if not vocabulary:
+        count = {r["label"]: r["count"] for r in learned.groupBy("label").count().collect()}
+        return np.zeros(0, np.uint64), np.zeros((0, len(domains))), np.log([count[float(i)] for i in range(len(domains))])
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    model = LogisticRegression(family="multinomial", regParam=PENALTY, standardization=False, maxIter=FIT_STEPS).fit(
+        counter.setBinary(True).transform(learned).select("features", "label"))
+    hashes = next(words(pa.array([" ".join(vocabulary)]), fold_case=True)).hashes
+    order = np.argsort(hashes)
+    return hashes[order], model.coefficientMatrix.toArray().T[order], model.interceptVector.toArray()
 
 
 def _classify(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, prior = model.value
+        known, weights, start = model.value
         for batch in batches:
-            sizes, posteriors = [], []
+            sizes, posteriors = [np.zeros(0, np.int64)], [np.zeros((0, len(start)))]
             for w in words(batch["text"], fold_case=True):
                 n = np.diff(w.bounds)
-                found = _buckets(w.hashes)
-                sums = np.stack([np.concatenate([[0], np.cumsum(column[found])])[w.bounds] for column in table.T], axis=1)
-                evidence = np.diff(sums, axis=0) * np.minimum(1, EVIDENCE_WORDS / np.maximum(n, 1))[:, None] + prior
+                evidence = np.tile(start, (len(n), 1))
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, w.hashes), len(known) - 1)
+                    hit = known[at] == w.hashes
+                    # Each word counts once a text, however often it is repeated.
+                    text, word = np.divmod(np.unique(np.repeat(np.arange(len(n)), n)[hit] * len(known) + at[hit]), len(known))
+                    evidence += np.stack([np.bincount(text, column[word], len(n)) for column in weights.T], axis=1)
                 odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
                 sizes.append(n)
                 posteriors.append(odds / odds.sum(axis=1, keepdims=True))
-            shares = np.concatenate(posteriors) if posteriors else np.zeros((0, len(prior)))
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(np.concatenate(sizes) if sizes else [], pa.int64()),
-                pa.array(list(shares), pa.list_(pa.float64())),
+                batch["doc_id"], pa.array(np.concatenate(sizes), pa.int64()),
+                pa.array(list(np.concatenate(posteriors)), pa.list_(pa.float64())),
             ], names=["doc_id", "n_words", "membership"])
     return classify
 
@@ -164,11 +176,8 @@ def mix_to_targets(
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = labelled.where(F.col("domain").isin(domains)).select(F.col("doc_id").cast("long"), "domain")
     drawn = stage(sampled(known, F.col("doc_id"), TRAINING_DOCUMENTS, known.count()), "mixing-labels")
-    count = {r["domain"]: r["count"] for r in drawn.groupBy("domain").count().collect()}
-    prior = np.log(np.array([count.get(d, 0) + 1 for d in domains]) / (sum(count.values()) + len(domains)))
     # The sample's ids are few by construction, so the documents need not move.
-    table = learn_domains(rows.join(F.broadcast(drawn), "doc_id"), domains)
-    model = docs.sparkSession.sparkContext.broadcast((table, prior))
+    model = docs.sparkSession.sparkContext.broadcast(learn_domains(rows.join(F.broadcast(drawn), "doc_id"), domains))
     members = stage(rows.mapInArrow(_classify(model), "doc_id long, n_words long, membership array<double>"), "mixing-members")
     rate = _fit_rates(members, list(targets.values()), domains.index(anchor), most)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)

@@ -131,3 +131,19 @@ def test_a_small_target_keeps_its_share_of_documents(spark):
         {"many": 0.98, "few": 0.02}, "many")
     used = {r["few"]: r["n"] for r in mixed.groupBy((F.col("doc_id") >= 1000).alias("few")).agg(F.sum("copies").alias("n")).collect()}
     assert used[False] == 1000 and 8 <= used[True] <= 36
+
+
+def test_clean_documents_stay_when_few_words_tell_the_domains_apart(spark):
+    # Made-up texts of mostly rare words; a tenth of them holds one telling word.
+    rng = random.Random(6)
+
+    def text(bad):
+        body = ["".join(rng.choices("abcdefgh", k=rng.choice((1, 2, 5, 7)))) for _ in range(rng.randint(40, 160))]
+        return " ".join([*body, *(["Nasty"] if bad else [])])
+
+    docs = spark.createDataFrame([(i, text(i % 10 == 3)) for i in range(3000)], "doc_id long, text string")
+    bad = F.col("doc_id") % 10 == 3
+    labels = docs.where("doc_id < 2000").select("doc_id", bad.cast("int").alias("toxic"), F.lit(1).alias("quality"))
+    kept = mixing.use_in_proportion(docs, labels).where("doc_id >= 2000")
+    found = {r["bad"]: r["count"] for r in kept.groupBy(bad.alias("bad")).count().collect()}
+    assert found[False] >= 0.98 * 900 and found.get(True, 0) <= 50
