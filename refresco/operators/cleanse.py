@@ -14,7 +14,7 @@ Steps, in order:
 4. Reject a kept line with the first reason that applies: ``bad_id``,
    ``bad_date``, ``bad_quantity``, ``unknown_department``,
    ``unknown_municipality``, ``unknown_product``. Keys are checked against the
-   distinct keys of the dimension tables, which are broadcast after a size check.
+   distinct keys of the dimension tables, which Spark broadcasts if they are small.
 
 Law: input lines = clean + rejected + duplicate copies dropped.
 """
@@ -94,7 +94,7 @@ class DimensionKeys:
 
 
 def dimension_keys(dims: Dimensions, cache: bool = False) -> DimensionKeys:
-    """Distinct non-NULL keys of the three dimensions, broadcast when small.
+    """Distinct non-NULL keys of the three dimensions.
 
     With ``cache`` the key sets are kept in memory, so a job that validates many
     batches (a stream) reads and sizes the dimensions once, not per batch.

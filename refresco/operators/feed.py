@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refresco import schemas
 from refresco.operators.cleanse import CLEANSE_LOADED_OPERATIONS_SQL, VALIDATED_LINES_SQL, Cleansed
+from refresco.operators.view import view_rows_sql
 
 CHANGE_COLUMNS = ["id_departamento", "id_municipio", "id_producto", "fecha", "cantidad", "estado"]
 
@@ -269,15 +270,5 @@ FROM v WHERE reject_reason IS NOT NULL GROUP BY 1, 2"""
 INGEST_RAW_FEED_SQL = "SELECT DISTINCT * FROM ventas_crudas"
 
 SALES_VIEW_AFTER_ETL_SQL = (
-    "WITH operaciones_limpias AS ("
-    + ETL_WITH_REGION_SQL
-    + """)
-SELECT ope.id_registro, dep.nombre AS departamento, ope.id_departamento,
-       mun.nombre AS municipio, ope.id_municipio, pro.nombre AS producto, ope.id_producto,
-       ope.fecha, ope.cantidad, pro.precio,
-       CAST(ope.cantidad * pro.precio AS DECIMAL(23,2)) AS venta, ope.estado
-FROM operaciones_limpias ope
-JOIN departamentos dep ON dep.id_departamento = ope.id_departamento
-JOIN municipios mun ON mun.id_municipio = ope.id_municipio
-JOIN productos pro ON pro.id_producto = ope.id_producto"""
+    f"WITH operaciones_limpias AS ({ETL_WITH_REGION_SQL})\n{view_rows_sql('operaciones_limpias')}"
 )

@@ -6,13 +6,18 @@ municipality's own department is never compared with the sale's. The amount is
 the quantity times the product's current price. The published view is sorted
 by the three names, binary order, NULLs last.
 
-The dimensions are broadcast after a row-count check, so the fact table is
-never shuffled for the joins; the only shuffle of the sorted view is the range
+Spark broadcasts a dimension that is small enough, so the sales then are not
+shuffled for the joins; the only shuffle of the sorted view is the range
 exchange of its global sort.
+
+``DIMENSIONS`` and ``VIEW_COLUMNS`` describe the view once. The DataFrame and the
+SQL text, which the catalog needs to store the view, are both made from them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,40 +56,44 @@ TIE_BREAK_KEYS = [
 ]
 
 
-def _department_names(dep: DataFrame) -> DataFrame:
-    return dep.select("id_departamento", F.col("nombre").alias("departamento"))
+@dataclass(frozen=True)
+class Dimension:
+    """A table that describes sales: its key and what each of its columns is called in the view."""
+
+    table: str
+    key: str
+    columns: dict[str, str]
 
+    def described(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The key and the described columns of the table's ``rows``, and any ``extra`` ones."""
+        return rows.select(self.key, *[F.col(c).alias(name) for c, name in self.columns.items()], *extra)
 
-def _municipality_names(mun: DataFrame) -> DataFrame:
-    return mun.select("id_municipio", F.col("nombre").alias("municipio"))
 
+DEPARTMENT = Dimension("departamentos", "id_departamento", {"nombre": "departamento"})
+MUNICIPALITY = Dimension("municipios", "id_municipio", {"nombre": "municipio"})
+PRODUCT = Dimension("productos", "id_producto", {"nombre": "producto", "precio": "precio"})
+DIMENSIONS = [DEPARTMENT, MUNICIPALITY, PRODUCT]
 
-def _product_names(pro: DataFrame, *extra: str) -> DataFrame:
-    return pro.select("id_producto", F.col("nombre").alias("producto"), "precio", *extra)
+
+def _described_sales(ope: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    return ope.join(dimension.described(rows), dimension.key).select(
+        *schemas.SALES_COLUMNS, *dimension.columns.values()
+    )
 
 
 def join_department(ope: DataFrame, dep: DataFrame) -> DataFrame:
     """Each sale with the name of the department of its own key."""
-    names = _department_names(dep)
-    return ope.join(names, "id_departamento", "inner").select(
-        *schemas.SALES_COLUMNS, "departamento"
-    )
+    return _described_sales(ope, DEPARTMENT, dep)
 
 
 def join_municipality(ope: DataFrame, mun: DataFrame) -> DataFrame:
     """Each sale with the name of its municipality, matched on the id alone."""
-    names = _municipality_names(mun)
-    return ope.join(names, "id_municipio", "inner").select(
-        *schemas.SALES_COLUMNS, "municipio"
-    )
+    return _described_sales(ope, MUNICIPALITY, mun)
 
 
 def join_product(ope: DataFrame, pro: DataFrame) -> DataFrame:
     """Each sale with its product's name and current unit price."""
-    names = _product_names(pro)
-    return ope.join(names, "id_producto", "inner").select(
-        *schemas.SALES_COLUMNS, "producto", "precio"
-    )
+    return _described_sales(ope, PRODUCT, pro)
 
 
 def sale_amounts(ope: DataFrame, pro: DataFrame) -> DataFrame:
@@ -100,14 +109,11 @@ def sale_amounts(ope: DataFrame, pro: DataFrame) -> DataFrame:
 
 def sales_rows(ope: DataFrame, dims: Dimensions, *product_extra: str) -> DataFrame:
     """The view's twelve columns without ordering (plus any product columns asked for)."""
-    dep = _department_names(dims.departamentos)
-    mun = _municipality_names(dims.municipios)
-    pro = _product_names(dims.productos, *product_extra)
-    joined = (
-        ope.join(dep, "id_departamento", "inner")
-        .join(mun, "id_municipio", "inner")
-        .join(pro, "id_producto", "inner")
-    )
+    joined = ope
+    for dimension in DIMENSIONS:
+        extra = product_extra if dimension is PRODUCT else ()
+        rows = dimension.described(getattr(dims, dimension.table), *extra)
+        joined = joined.join(rows, dimension.key)
     return joined.select(
         *[
             sale_amount(F.col("cantidad"), F.col("precio")).alias("venta")
@@ -168,28 +174,29 @@ def sales_view(
     return view
 
 
+def view_rows_sql(sales: str = "operaciones", database: str = "") -> str:
+    """The view's rows, unordered, as SQL over the table ``sales`` and the dimensions."""
+    prefix = f"{database}." if database else ""
+    amount = f"CAST(CAST(cantidad AS DECIMAL(10,0)) * precio AS {schemas.AMOUNT.simpleString()}) AS venta"
+    columns = ", ".join(amount if c == "venta" else c for c in VIEW_COLUMNS)
+    joins = "".join(
+        f"\nJOIN (SELECT {d.key}, {', '.join(f'{c} AS {name}' for c, name in d.columns.items())}"
+        f" FROM {prefix}{d.table}) AS {d.table} USING ({d.key})"
+        for d in DIMENSIONS
+    )
+    return f"SELECT {columns}\nFROM {prefix}{sales}{joins}\n"
+
+
+def _order_sql(keys: list[str]) -> str:
+    return ", ".join(f"{key} NULLS LAST" for key in keys)
+
+
 def catalog_view_sql(database: str, view_name: str = VIEW_NAME) -> str:
     """``CREATE OR REPLACE VIEW`` text of the persistent view over catalog tables."""
-    return f"""
-CREATE OR REPLACE VIEW {database}.{view_name} AS
-SELECT ope.id_registro,
-       dep.nombre AS departamento, ope.id_departamento,
-       mun.nombre AS municipio,    ope.id_municipio,
-       pro.nombre AS producto,     ope.id_producto,
-       ope.fecha,
-       ope.cantidad,
-       pro.precio,
-       CAST(CAST(ope.cantidad AS DECIMAL(10,0)) * pro.precio AS DECIMAL(23,2)) AS venta,
-       ope.estado
-FROM {database}.operaciones ope
-JOIN {database}.departamentos dep ON dep.id_departamento = ope.id_departamento
-JOIN {database}.municipios    mun ON mun.id_municipio    = ope.id_municipio
-JOIN {database}.productos     pro ON pro.id_producto     = ope.id_producto
-ORDER BY departamento NULLS LAST, municipio NULLS LAST, producto NULLS LAST,
-         id_registro NULLS LAST, id_departamento NULLS LAST, id_municipio NULLS LAST,
-         id_producto NULLS LAST, fecha NULLS LAST, cantidad NULLS LAST, precio NULLS LAST,
-         estado NULLS LAST
-"""
+    return (
+        f"CREATE OR REPLACE VIEW {database}.{view_name} AS\n"
+        f"{view_rows_sql(database=database)}ORDER BY {_order_sql(NAME_KEYS + TIE_BREAK_KEYS)}"
+    )
 
 
 def define_catalog_view(spark: SparkSession, database: str) -> None:
@@ -197,25 +204,10 @@ def define_catalog_view(spark: SparkSession, database: str) -> None:
     spark.sql(catalog_view_sql(database))
 
 
-# Reference SQL of the view's rows, used by the tests as an independent check.
-SALES_ROWS_SQL = """
-SELECT ope.id_registro,
-       dep.nombre AS departamento, ope.id_departamento,
-       mun.nombre AS municipio, ope.id_municipio,
-       pro.nombre AS producto, ope.id_producto,
-       ope.fecha, ope.cantidad, pro.precio,
-       CAST(ope.cantidad * pro.precio AS DECIMAL(23,2)) AS venta,
-       ope.estado
-FROM operaciones ope
-JOIN departamentos dep ON dep.id_departamento = ope.id_departamento
-JOIN municipios mun ON mun.id_municipio = ope.id_municipio
-JOIN productos pro ON pro.id_producto = ope.id_producto
-"""
+# SQL of the published results, for other engines over the same tables.
+SALES_ROWS_SQL = view_rows_sql()
 
-SALES_VIEW_SQL = (
-    SALES_ROWS_SQL
-    + "ORDER BY departamento NULLS LAST, municipio NULLS LAST, producto NULLS LAST\n"
-)
+SALES_VIEW_SQL = f"{SALES_ROWS_SQL}ORDER BY {_order_sql(NAME_KEYS)}"
 
 JOIN_DEPARTMENT_SQL = """
 SELECT ope.*, dep.nombre AS departamento
@@ -238,15 +230,9 @@ SELECT ope.id_registro, ope.id_producto, ope.cantidad, pro.precio,
 FROM operaciones ope JOIN productos pro ON pro.id_producto = ope.id_producto
 """
 
-
-_FULL_ORDER_SQL = (
-    "departamento NULLS LAST, municipio NULLS LAST, producto NULLS LAST, "
-    + ", ".join(f"{c} NULLS LAST" for c in TIE_BREAK_KEYS)
-)
-
 SORT_SALES_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY "
-    + _FULL_ORDER_SQL
+    + _order_sql(NAME_KEYS + TIE_BREAK_KEYS)
     + ") AS BIGINT) AS posicion, * FROM ("
     + SALES_ROWS_SQL
     + ") vista"
