@@ -87,7 +87,7 @@ def _fit(likelihood: np.ndarray, count: np.ndarray, start: np.ndarray) -> tuple[
 
 def mixture(grams: np.ndarray, table: np.ndarray) -> tuple[dict[int, float], float]:
     """Proportions of the languages chosen for a text's n-grams, by column of ``table``,
-    and the first language's proportion when all languages take part."""
+    and the largest one's proportion when all languages take part."""
     found, count = np.unique(grams, return_counts=True)
     likelihood, languages = table[found], table.shape[1]
     every, _ = _fit(likelihood, count, np.full(languages, 1 / languages))
@@ -100,7 +100,7 @@ def mixture(grams: np.ndarray, table: np.ndarray) -> tuple[dict[int, float], flo
         if fit - best <= penalty:
             break
         chosen, best = share, fit
-    return {int(k): float(v) for k, v in zip(order, chosen, strict=False)}, float(every[order[0]])
+    return {int(k): float(v) for k, v in zip(order, chosen, strict=False)}, float(every[order[np.argmax(chosen)]])
 
 
 def _infer(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -2,15 +2,18 @@
 
 Patterns find candidates in every whole text. Each candidate value is then counted
 over the corpus: a value that turns up with several owners is an example that people
-copy (from documentation, a tutorial, a licence), while a value that only one or two
-owners have looks live. Values travel as hashes only.
+copy (from documentation, a tutorial, a licence), and so is one that a single owner
+repeats in very many repositories. A value that only one or two owners have, in few
+places, looks live. Values travel as hashes only.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from refresco.llm.tables import read, stage
 
 # A value with at least this many owners is a copied example.
 EXAMPLE_OWNERS = 3
+# So is one in at least this many repositories, whoever owns them.
+EXAMPLE_REPOSITORIES = 50
 
 # kind: (pattern, group with the value, shortest value)
 PATTERNS = {
@@ -31,7 +36,7 @@ PATTERNS = {
 }
 # Long random-looking strings without a telling name next to them. They are too
 # common in honest text to report unless their spread says that they are live.
-OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s]{0,40}[0-9])[A-Za-z0-9+/_-]{24,}")
+OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}")
 KINDS = [*PATTERNS, "opaque"]
 
 _CANDIDATE = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("secret", pa.string())])
@@ -48,11 +53,14 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
         for match in pattern.finditer(text):
             if len(match[group]) >= least:
                 found.append((match.start(), kind, match.end(), match[group]))
-    taken = [(start, end) for start, _, end, _ in found]
+    found.sort()
+    starts = [start for start, *_ in found]
+    reach = list(accumulate((end for _, _, end, _ in found), max))
     for match in OPAQUE.finditer(text):
         value = match[0]
-        mixed = any(c.isupper() for c in value) and any(c.islower() for c in value)
-        if mixed and not any(a < match.end() and match.start() < b for a, b in taken):
+        mixed = all(any(map(kind, value)) for kind in (str.isupper, str.islower, str.isdigit))
+        before = bisect_left(starts, match.end())
+        if mixed and not (before and reach[before - 1] > match.start()):
             found.append((match.start(), len(PATTERNS), match.end(), value))
     return [(kind, start, end, value) for start, kind, end, value in sorted(found)]
 
@@ -100,7 +108,7 @@ def find_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
         .mapInArrow(_scan, "doc_id long, repository string, owner string, n_assign long, n_access long, n_hex long, "
                     "base_sha256 string, candidates array<struct<kind: int, start: long, end: long, secret: string>>")
         .withColumn("row", F.monotonically_increasing_id()), "secrets-found")
-    live = F.col("n_owners") < EXAMPLE_OWNERS
+    live = (F.col("n_owners") < EXAMPLE_OWNERS) & (F.col("n_repositories") < EXAMPLE_REPOSITORIES)
     reported = (
         found.select("row", F.explode("candidates").alias("c")).withColumn("secret", F.col("c.secret"))
         .join(stage(_spread(found), "secrets-spread"), "secret")

@@ -53,9 +53,10 @@ def test_language_is_learned_and_predicted(spark, no_docs, odd_docs):
     # Made-up languages with different syllables.
     rng = random.Random(2)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "ech"]}
-    rows = [(i, " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(30)), k) for i in range(60) for k in parts]
+    rows = [(2 * i + j, " ".join("".join(rng.choices(parts[k], k=3)) for _ in range(30)), k) for i in range(60) for j, k in enumerate(parts)]
     docs = spark.createDataFrame([*rows, (999, "12 !", "aa"), (998, None, "aa")], "doc_id long, text string, lang string")
     found = identify_languages(docs, F.col("doc_id") % 3 == 0).join(docs.drop("text"), "doc_id").collect()
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.9 for r in found if r["held_out"] and r["doc_id"] < 900)
     assert all(r["lang_pred"] == "und" for r in found if r["doc_id"] > 900)
     assert identify_languages(no_docs, F.lit(False)).count() == 0
     assert identify_languages(odd_docs, F.lit(True)).where("lang_pred <> 'und'").count() == 0
@@ -78,6 +79,14 @@ def test_secret_spans_and_spread(spark, odd_docs):
     assert secrets.find_secrets(odd_docs, "doc_id", "source").count() == len(TEXTS)
 
 
+def test_unnamed_secrets_have_a_digit_and_few_places(spark):
+    # Made-up strings: one in a single document, one that its only owner repeats widely, one without a digit.
+    own, wide, plain = "Qx7" + "aB3dE" * 5, "Zk9" + "cD4fG" * 5, "AbcdefghijklmnopqrstuvwxyzX,5"
+    rows = [(0, f"see {own} and {plain}", "o"), *((i, f"see {wide}", "o") for i in range(1, secrets.EXAMPLE_REPOSITORIES + 1))]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, owner string"), "doc_id", "owner").collect()
+    assert {r["doc_id"]: r["spans"] for r in found} == {i: "" if i else f"opaque:4:{4 + len(own)}" for i, *_ in rows}
+
+
 def test_mixing_meets_its_targets(spark, odd_docs):
     rows = [(i, ("good fine " if i % 4 else "bad awful ") * 50) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
