@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refresco import schemas
 from refresco.operators.cleanse import cleanse_lines, cleanse_loaded
-from refresco.operators.dictionary import data_dictionary
+from refresco.operators.dictionary import _cells, data_dictionary
 from refresco.plans import database, etl, geography
 from refresco.sources.tables import read_dimensions, read_table
 from tests.helpers import multiset
@@ -148,3 +148,14 @@ def test_dictionary_orders_by_value_and_counts_exactly(spark):
     assert [tuple(r)[4:] for r in empty] == [(0, 0, 0, None, None)]
     with pytest.raises(TypeError):
         data_dictionary({"t": table.select(F.col("n").cast("double").alias("x"))})
+
+
+def test_dictionary_writes_out_only_the_ends_of_numbers_and_dates(spark):
+    table = spark.sql(
+        "SELECT 12.50BD AS amount, DATE'0999-01-02' AS d, -3L AS n, 0.123456789012BD AS fine, true AS f UNION ALL "
+        "SELECT 7.00BD, DATE'2024-02-29', 20L, 0.123456789013BD, false")
+    found = {r["columna"]: tuple(r)[6:] for r in data_dictionary({"t": table}).collect()}
+    assert found == {
+        "amount": (2, "7.00", "12.50"), "d": (2, "0999-01-02", "2024-02-29"), "n": (2, "-3", "20"),
+        "fine": (2, "0.123456789012", "0.123456789013"), "f": (2, "false", "true")}
+    assert _cells(0, table.select("amount", "d", "n", "f")).where("texto IS NOT NULL").count() == 0
