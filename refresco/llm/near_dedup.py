@@ -53,6 +53,8 @@ FIRST_PASSES = 3
 # 64-bit numbers in a sketch, and in its folded form.
 SKETCH, FOLDED = 64, 16
 NODE_BROADCAST_ROWS = 1_000_000
+# Lists that a member names in the last pass, to compare a pair in one of them only.
+NAMED_LISTS = 16
 
 
 def _pack(hashes: np.ndarray) -> bytes:
@@ -234,21 +236,29 @@ def _first_pairs(lists: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
     return _plausible(pairs, sketches)
 
 
-def _last_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs of a list in different components that may be similar."""
+def _pairs_in_lists(lists: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of a list in different components that may be similar.
+
+    Similar sets are in many lists together. Each member names its first lists; a pair
+    that has some of these in common is compared in the lowest of them alone.
+    """
     largest = (
         lists.groupBy("shingle", "component").agg(F.count("*").alias("n"))
         .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most")).select("shingle", "most.component")
     )
-    members = lists.join(sketches.select("node", "folded"), "node")
-    member = F.struct("node", "component", "size", "folded")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("shingle"))
+    named = lists.select("node", "shingle", place.alias("place")).where(F.col("place") <= NAMED_LISTS).groupBy("node").agg(
+        F.collect_list("shingle").alias("named"))
+    members = lists.join(sketches.select("node", "folded"), "node").join(named, "node")
+    member = F.struct("node", "component", "size", "folded", "named")
+    common = F.array_min(F.array_intersect("x.named", "y.named"))
     outside = members.join(largest, ["shingle", "component"], "left_anti").select("shingle", member.alias("x"))
-    pairs = outside.join(
+    return outside.join(
         members.select(F.col("shingle").alias("list"), member.alias("y")),
         (F.col("shingle") == F.col("list")) & (F.col("x.component") != F.col("y.component"))
-        & _near_in_size("x.size", "y.size") & _may_link("x", "y", "folded"),
-    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return _plausible(pairs, sketches, ("sketch",))
+        & _near_in_size("x.size", "y.size") & _may_link("x", "y", "folded")
+        & (F.coalesce(common, "shingle") == F.col("shingle")),
+    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
 def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
@@ -274,7 +284,8 @@ def _merge_lists(lists: DataFrame, sets: DataFrame) -> DataFrame:
         lists = stage(lists.join(open_lists, "shingle"), "near-lists")
         discard(held)
         held = lists
-        pairs = _first_pairs(lists, sketches, turn) if turn < FIRST_PASSES else _last_pairs(lists, sketches)
+        pairs = _first_pairs(lists, sketches, turn) if turn < FIRST_PASSES else _plausible(
+            _pairs_in_lists(lists, sketches).distinct(), sketches, ("sketch",))
         pairs = stage(pairs, "near-pairs")
         links = stage(_links(pairs, sets), "near-links")
         discard(pairs)

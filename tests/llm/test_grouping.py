@@ -9,10 +9,13 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from refresco.llm.components import connected_components
 from refresco.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from refresco.llm.near_dedup import _set_batches, _short_lists, drop_similar_documents, similar_documents
+from refresco.llm.near_dedup import (
+    _pairs_in_lists, _set_batches, _short_lists, drop_similar_documents, similar_documents,
+)
 from tests.llm.conftest import TEXTS
 
 
@@ -100,3 +103,11 @@ def test_components_of_a_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert {r["node"]: r["component"] for r in found.collect()} == {
         **{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 130)}}
+
+
+def test_members_of_many_common_lists_are_compared_once(spark):
+    lists = spark.range(5).selectExpr("id AS shingle", "explode(array(1L, 2L, 3L)) AS node", "5 AS size").withColumn(
+        "component", F.col("node"))
+    sketches = spark.range(1, 4).selectExpr("id AS node", "array_repeat(0L, 16) AS folded")
+    pairs = [tuple(r) for r in _pairs_in_lists(lists, sketches).collect()]
+    assert set(pairs) == {(1, 2), (1, 3), (2, 3)} and len(pairs) <= 2 * 3
