@@ -95,3 +95,17 @@ def test_cleanse_loaded_table(spark, dims):
     assert {r.id_registro: r.reject_reason for r in rejected.collect()} == {
         2: "bad_date", 3: "bad_quantity", 4: "unknown_department", 5: "unknown_municipality",
     }
+
+
+def test_only_the_lines_asked_for_are_folded(spark, dims):
+    rows = [
+        ("7", "6", "5001", "1001", "2024-02-29", "3", "X"), ("007", "6", "5001", "1001", "29/02/2024", "+3", None),
+        ("7", "6", "5001", "1001", "2024-02-29", "3", "x"), GOOD,
+    ]
+    result = cleanse_lines(_lines(spark, rows), dims)
+    texts = {tuple(r[c] for c in schemas.SALE_FIELDS) for r in result.rejected.collect()}
+    assert texts == set(rows[:2])
+    for lines in (result.clean, result.rejected):
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+        # The reason is decided, and lines are chosen by it, before copies are grouped.
+        assert "bad_date" not in plan.split("Aggregate [")[0]
