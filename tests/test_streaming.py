@@ -129,3 +129,14 @@ def test_an_earlier_copy_that_arrives_later_corrects_the_outputs(spark, data_dir
     }
     for name, (found, expected) in pairs.items():
         assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0, name
+
+
+def test_state_keeps_text_and_origin_only_where_needed(spark, data_dir):
+    dims = read_dimensions(spark, f"{data_dir}/sf0.001")
+    lines = read_table(spark, f"{data_dir}/sf0.001", "ventas_crudas")
+    held = feed.distinct_lines_stream(lines, dims)
+    clean, rejected = held.where("reject_reason IS NULL"), held.where("reject_reason IS NOT NULL")
+    assert clean.count() == cleanse_lines(lines, dims).clean.count()
+    assert clean.where("archivo IS NOT NULL OR num_linea IS NOT NULL OR recibido_en IS NOT NULL").isEmpty()
+    assert not clean.where("texto IS NULL").isEmpty()
+    assert not rejected.isEmpty() and rejected.where("archivo IS NULL").isEmpty()
