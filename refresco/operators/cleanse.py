@@ -131,7 +131,8 @@ def validate(lines: DataFrame, dims: Dimensions, keys: DimensionKeys | None = No
 LINE_KEY = [*[f"v_{name}" for name in schemas.SALE_FIELDS], "reject_reason", "texto"]
 
 
-def _joined(prefix: str) -> Column:
+def line_text(prefix: str = "") -> Column:
+    """The seven fields as one text, a line feed between them; NULL is empty."""
     # Normalized text holds no line feed and is never empty.
     fields = [F.coalesce(F.col(f"{prefix}{name}").cast("string"), F.lit("")) for name in schemas.SALE_FIELDS]
     return F.concat_ws("\n", *fields)
@@ -142,7 +143,7 @@ def compact_text(validated: DataFrame) -> DataFrame:
 
     It is NULL where the typed values, written out, are the text.
     """
-    return validated.withColumn("texto", F.nullif(_joined(""), _joined("v_"))).drop(*schemas.SALE_FIELDS)
+    return validated.withColumn("texto", F.nullif(line_text(), line_text("v_"))).drop(*schemas.SALE_FIELDS)
 
 
 def text_columns() -> list[Column]:

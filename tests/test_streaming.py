@@ -140,3 +140,18 @@ def test_state_keeps_text_and_origin_only_where_needed(spark, data_dir):
     assert clean.where("archivo IS NOT NULL OR num_linea IS NOT NULL OR recibido_en IS NOT NULL").isEmpty()
     assert not clean.where("texto IS NULL").isEmpty()
     assert not rejected.isEmpty() and rejected.where("archivo IS NULL").isEmpty()
+
+
+def test_the_state_is_a_hash_per_line_that_tells_fields_apart(spark, data_dir, scratch_dir):
+    # Made up for the test: two rejected lines with the same text in different fields.
+    when = dt.datetime(2024, 5, 1, 7, 30)
+    lines = spark.createDataFrame([
+        ("a.csv", 2, when, None, "5", None, "1001", "2024-05-01", "1", "ENTREGADO"),
+        ("a.csv", 3, when, None, None, "5", "1001", "2024-05-01", "1", "ENTREGADO"),
+    ], feed.schemas.VENTAS_CRUDAS)
+    lines.write.parquet(f"{scratch_dir}/source")
+    targets = feed.StreamTargets(checkpoint=f"{scratch_dir}/cp", rejects_by_hour=f"{scratch_dir}/hours")
+    dims = read_dimensions(spark, f"{data_dir}/sf0.001")
+    query = feed.run_cleansed_feed_stream(spark, f"{scratch_dir}/source", dims, targets)
+    assert {op["operatorName"] for p in query.recentProgress for op in p["stateOperators"]} == {"dedupe"}
+    assert [r["lineas"] for r in feed.read_rejects_by_hour(spark, targets.rejects_by_hour).collect()] == [2]
