@@ -42,13 +42,21 @@ def approx_sale_quantiles(
     )
 
 
-def audit_sample(rows: DataFrame, rate: float = 0.01, seed: int = 20240101) -> DataFrame:
+def audit_sample(
+    rows: DataFrame, rate: float = 0.01, seed: int = 20240101, copies: str | None = None
+) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``rate``.
 
     A row is drawn by a hash of its values, the seed and, for repeated rows, its
     number among its copies. The same rows give the same sample in any file layout.
+    Rows that are already counted have their number of copies in the column ``copies``
+    and no row twice.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_copias"))
-    copies = counted.withColumn("_copia", F.explode(F.sequence(F.lit(1), F.col("_copias"))))
-    draw = F.pmod(F.xxhash64(*rows.columns, "_copia", F.lit(seed)), F.lit(1 << 30))
-    return copies.where(draw < int(rate * (1 << 30))).select(*rows.columns)
+    columns = [c for c in rows.columns if c != copies]
+    if copies is None:
+        counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_copias"))
+    else:
+        counted = rows.withColumn("_copias", F.col(copies).cast("int"))
+    numbered = counted.withColumn("_copia", F.explode(F.sequence(F.lit(1), F.col("_copias"))))
+    draw = F.pmod(F.xxhash64(*columns, "_copia", F.lit(seed)), F.lit(1 << 30))
+    return numbered.where(draw < int(rate * (1 << 30))).select(*columns)

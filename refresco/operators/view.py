@@ -125,6 +125,20 @@ def sales_rows(ope: DataFrame, dims: Dimensions, *product_extra: str) -> DataFra
     )
 
 
+def counted_sales_rows(ope: DataFrame, dims: Dimensions, copies: str = "copias") -> DataFrame:
+    """Each different row of the view once, with how often the view has it in ``copies``.
+
+    Sales and dimension rows are counted before they are joined, while they are narrow.
+    """
+    count = F.count(F.lit(1))
+    joined = ope.groupBy(*schemas.SALES_COLUMNS).agg(count.alias(copies))
+    for dimension in DIMENSIONS:
+        rows = dimension.described(getattr(dims, dimension.table))
+        rows = rows.groupBy(*rows.columns).agg(count.alias("_veces"))
+        joined = joined.join(rows, dimension.key).withColumn(copies, F.col(copies) * F.col("_veces")).drop("_veces")
+    return joined.withColumn("venta", sale_amount(F.col("cantidad"), F.col("precio"))).select(*VIEW_COLUMNS, copies)
+
+
 def project_sales(ope: DataFrame, dims: Dimensions) -> DataFrame:
     """The rows of the view as a multiset, in no particular order."""
     return sales_rows(ope, dims)

@@ -193,7 +193,8 @@ def approx_sale_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 20240101) -> DataFrame:
-    return approx.audit_sample(_rows(spark, folder), rate, seed)
+    rows = view.counted_sales_rows(_sales(spark, folder), read_dimensions(spark, folder), "copias")
+    return approx.audit_sample(rows, rate, seed, "copias")
 
 
 def value_sales_at_date(spark: SparkSession, folder: str) -> DataFrame:

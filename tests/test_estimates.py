@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from refresco.operators import approx, forecast
+from refresco.operators import approx, forecast, view
 from refresco.plans import view_reports
+from refresco.sources.tables import read_dimensions, read_table
 
 
 def test_distinct_products_error(spark, data_dir):
@@ -140,3 +142,13 @@ def test_forecast_backtest_matches_brute_force(spark):
             assert abs(r.error_porcentual - wape) < 1e-9
     assert expected[(11, 1003)][1] == 0.0
     assert expected[(13, 1004)][4] is None
+
+
+def test_sample_of_counted_rows_is_the_sample_of_the_rows(spark, data_dir):
+    sales, dims = read_table(spark, f"{data_dir}/odd", "operaciones"), read_dimensions(spark, f"{data_dir}/odd")
+    sales, dims = sales.union(sales), replace(dims, productos=dims.productos.union(dims.productos))
+    counted = view.counted_sales_rows(sales, dims, "n")
+    assert counted.where("n >= 4").count() == counted.count() == counted.drop("n").distinct().count()
+    found = approx.audit_sample(counted, 0.3, 7, "n")
+    expected = approx.audit_sample(view.sales_rows(sales, dims), 0.3, 7)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
