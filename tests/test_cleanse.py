@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from refresco import schemas
+from refresco.operators import cleanse
 from refresco.operators.cleanse import cleanse_lines, cleanse_loaded
-from refresco.sources.tables import Dimensions
+from refresco.sources.tables import Dimensions, read_dimensions, read_table
 
 
 @pytest.fixture()
@@ -109,3 +110,13 @@ def test_only_the_lines_asked_for_are_folded(spark, dims):
         plan = lines._jdf.queryExecution().optimizedPlan().toString()
         # The reason is decided, and lines are chosen by it, before copies are grouped.
         assert "bad_date" not in plan.split("Aggregate [")[0]
+
+
+def test_copies_are_dropped_without_the_origin_of_clean_lines(spark, data_dir):
+    raw, dims = read_table(spark, f"{data_dir}/odd", "ventas_crudas"), read_dimensions(spark, f"{data_dir}/odd")
+    lines = cleanse.drop_copies(cleanse.validate(cleanse.normalize_lines(raw), dims))
+    assert lines.where("reject_reason IS NULL AND (archivo IS NOT NULL OR recibido_en IS NOT NULL)").isEmpty()
+    whole = cleanse.cleanse_lines(raw, dims)
+    for found, expected in zip(cleanse.split_lines(lines), (whole.clean, whole.rejected)):
+        assert found.columns == expected.columns and not expected.isEmpty()
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
