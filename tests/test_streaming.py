@@ -155,3 +155,23 @@ def test_the_state_is_a_hash_per_line_that_tells_fields_apart(spark, data_dir, s
     query = feed.run_cleansed_feed_stream(spark, f"{scratch_dir}/source", dims, targets)
     assert {op["operatorName"] for p in query.recentProgress for op in p["stateOperators"]} == {"dedupe"}
     assert [r["lineas"] for r in feed.read_rejects_by_hour(spark, targets.rejects_by_hour).collect()] == [2]
+
+
+def test_state_holds_no_clean_lines_if_only_rejects_are_written(spark, data_dir, scratch_dir):
+    # Made up for the test: a clean line and a rejected one.
+    when, dims = dt.datetime(2024, 5, 1, 7, 30), read_dimensions(spark, f"{data_dir}/sf0.001")
+    town, product = dims.municipios.first(), dims.productos.first()
+    keys = (str(dims.departamentos.first()["id_departamento"]), str(town["id_municipio"]), str(product["id_producto"]))
+    lines = [("a.csv", 2, when, "1", *keys, "2024-05-01", "1", "ENTREGADO"), ("a.csv", 3, when, "x", *keys, "2024-05-01", "1", "ENTREGADO")]
+    spark.createDataFrame(lines, feed.schemas.VENTAS_CRUDAS).coalesce(1).write.parquet(f"{scratch_dir}/source")
+
+    def rows_held(**targets):
+        paths = {name: f"{scratch_dir}/{name}" for name in targets}
+        query = feed.run_cleansed_feed_stream(
+            spark, f"{scratch_dir}/source", dims, feed.StreamTargets(checkpoint=f"{scratch_dir}/cp-{len(targets)}", **paths))
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert rows_held(rejects_by_hour=True) == 1
+    assert rows_held(clean=True, rejects=True) == 2
+    assert [r["lineas"] for r in feed.read_rejects_by_hour(spark, f"{scratch_dir}/rejects_by_hour").collect()] == [1]
+    assert [r["num_linea"] for r in feed.read_stream_rejects(spark, f"{scratch_dir}/rejects").collect()] == [3]
